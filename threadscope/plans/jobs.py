@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadscope.operators import activity
+from threadscope.operators import activity, overlap
 from threadscope.sources import tables
 
 
@@ -106,3 +106,31 @@ def comments_per_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.comments_per_subscriber(
         tables.read_communities(spark, data_dir), tables.read_comments(spark, data_dir)
     )
+
+
+def subreddit_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlap.subreddit_overlap(_typed(spark, data_dir))
+
+
+def subreddit_overlap_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlap.subreddit_overlap_all(_typed(spark, data_dir))
+
+
+def top_subreddit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlap.top_subreddit_pairs(_typed(spark, data_dir))
+
+
+def subreddit_overlap_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlap.subreddit_overlap_jaccard(_typed(spark, data_dir))
+
+
+def valuable_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlap.valuable_authors(_typed(spark, data_dir))
+
+
+def author_breadth_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlap.author_breadth_histogram(_typed(spark, data_dir))
+
+
+def overlap_neighbours_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlap.overlap_neighbours_top_k(_typed(spark, data_dir))
