@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadscope.operators import activity, overlap
+from threadscope.operators import activity, events, overlap, temporal
 from threadscope.sources import tables
 
 
@@ -134,3 +134,71 @@ def author_breadth_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlap_neighbours_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.overlap_neighbours_top_k(_typed(spark, data_dir))
+
+
+def daily_activity_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.daily_activity_filled(_typed(spark, data_dir))
+
+
+def hourly_activity_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.hourly_activity_filled(
+        _typed(spark, data_dir), tables.read_schedule(spark, data_dir)
+    )
+
+
+def activity_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.activity_peaks(_typed(spark, data_dir))
+
+
+def activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.activity_trend(_typed(spark, data_dir))
+
+
+def activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.activity_anomalies(_typed(spark, data_dir))
+
+
+def week_over_week_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.week_over_week_growth(_typed(spark, data_dir))
+
+
+def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.weekday_profile(_typed(spark, data_dir))
+
+
+def weekly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.weekly_extremes(_typed(spark, data_dir))
+
+
+def hour_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.hour_bands(_typed(spark, data_dir))
+
+
+def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.hour_of_week_profile(_typed(spark, data_dir))
+
+
+def hourly_share_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.hourly_share_vs_rest(
+        _typed(spark, data_dir), tables.read_schedule(spark, data_dir)
+    )
+
+
+def event_day_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_day_response(_typed(spark, data_dir), tables.read_schedule(spark, data_dir))
+
+
+def event_hour_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_hour_response(
+        _typed(spark, data_dir), tables.read_schedule(spark, data_dir)
+    )
+
+
+def event_peak_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_peak_offset(_typed(spark, data_dir), tables.read_schedule(spark, data_dir))
+
+
+def event_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_effect_regression(
+        _typed(spark, data_dir), tables.read_schedule(spark, data_dir)
+    )
