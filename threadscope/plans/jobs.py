@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadscope.operators import activity, events, overlap, temporal
+from threadscope.operators import activity, events, overlap, quality, sketches, temporal, versions
+from threadscope.session import fresh_path
 from threadscope.sources import tables
 
 
@@ -202,3 +203,66 @@ def event_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_effect_regression(
         _typed(spark, data_dir), tables.read_schedule(spark, data_dir)
     )
+
+
+def validate_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_comments(tables.read_comments(spark, data_dir))
+
+
+def duplicate_comment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_comment_report(tables.read_comments(spark, data_dir))
+
+
+def subreddit_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.subreddit_name_conflicts(tables.read_comments(spark, data_dir))
+
+
+def unknown_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_subreddits(
+        _typed(spark, data_dir), tables.read_communities(spark, data_dir)
+    )
+
+
+def late_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_comments(_typed(spark, data_dir))
+
+
+def latest_comment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.latest_comment_versions(tables.read_comments(spark, data_dir))
+
+
+def comments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the current-state table from the archive, merge the rescan feed, read it back."""
+    path = fresh_path(spark, "comment_state")
+    versions.create_state_table(tables.read_comments(spark, data_dir), path)
+    versions.merge_rescans(spark, path, tables.read_rescans(spark, data_dir))
+    return versions.read_state(spark, path)
+
+
+def partition_comments_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole archive twice into a date-partitioned table and read it back."""
+    path = fresh_path(spark, "comments_by_date")
+    comments = tables.read_comments(spark, data_dir)
+    versions.load_partitioned_by_date(comments, path)
+    versions.load_partitioned_by_date(comments, path)
+    return versions.read_partitioned_by_date(spark, path)
+
+
+def approx_distinct_authors_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_authors_by_subreddit(tables.read_comments(spark, data_dir))
+
+
+def approx_distinct_authors_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_authors_by_date(_typed(spark, data_dir))
+
+
+def approx_top_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_subreddits(tables.read_comments(spark, data_dir))
+
+
+def score_quantiles_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.score_quantiles_by_subreddit(_typed(spark, data_dir))
+
+
+def approx_subreddit_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_subreddit_similarity(tables.read_comments(spark, data_dir))
