@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadscope.operators import activity, events, overlap, quality, sketches, temporal, versions
 from threadscope.session import fresh_path
-from threadscope.sources import tables
+from threadscope.sources import json_lines, tables, tsv
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,3 +266,40 @@ def score_quantiles_by_subreddit(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_subreddit_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_subreddit_similarity(tables.read_comments(spark, data_dir))
+
+
+def ingest_comment_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the raw dump into typed records and a quarantine; return the typed records."""
+    path = fresh_path(spark, "ingested_dump")
+    json_lines.ingest_dump(tables.read_comment_dump(spark, data_dir), path)
+    return json_lines.read_ingested(spark, path)
+
+
+def json_to_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export comments as TSV and return the rows read back from the folder."""
+    comments = tables.read_comments(spark, data_dir).select(*TSV_COLUMNS)
+    path = fresh_path(spark, "comments_tsv")
+    tsv.write_tsv(comments, path)
+    return tsv.read_tsv(spark, path, comments.schema)
+
+
+TSV_COLUMNS = (
+    "id",
+    "subreddit_id",
+    "subreddit",
+    "author",
+    "created_utc",
+    "score",
+    "body",
+    "link_id",
+    "parent_id",
+    "retrieved_on",
+    "edited",
+    "gilded",
+    "distinguished",
+    "controversiality",
+    "author_flair_text",
+)
+
+# The round trip must give back the comments table itself.
+JSON_TO_TSV_SQL = "SELECT " + ", ".join(TSV_COLUMNS) + " FROM comments"
