@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadscope.operators import activity, events, overlap, quality, sketches, temporal, versions
+from threadscope.operators import (
+    activity,
+    events,
+    graph,
+    modeling,
+    overlap,
+    quality,
+    sketches,
+    temporal,
+    versions,
+)
 from threadscope.session import fresh_path
 from threadscope.sources import json_lines, tables, tsv
 
@@ -303,3 +313,23 @@ TSV_COLUMNS = (
 
 # The round trip must give back the comments table itself.
 JSON_TO_TSV_SQL = "SELECT " + ", ".join(TSV_COLUMNS) + " FROM comments"
+
+
+def overlap_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.overlap_components(_typed(spark, data_dir))
+
+
+def overlap_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.overlap_pagerank(_typed(spark, data_dir))
+
+
+def overlap_communities_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.overlap_communities_clustering(_typed(spark, data_dir))
+
+
+def daily_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.daily_activity_forecast(_typed(spark, data_dir))
+
+
+def hourly_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.hourly_profile_clusters(_typed(spark, data_dir))
