@@ -95,47 +95,75 @@ def minhash_signatures(comments: DataFrame, n_bins: int = 512) -> DataFrame:
     )
 
 
+def densified_signatures(sigs: DataFrame, n_bins: int) -> DataFrame:
+    """(subreddit, values): every bin filled, empty bins borrowing from the next filled one.
+
+    An empty bin takes the value of the nearest filled bin to its right (wrapping round),
+    re-hashed with the distance, so two communities agree on it exactly when they agree
+    on that filled bin at the same distance. Each densified bin then collides with
+    probability equal to the Jaccard similarity, which makes bands of small and large
+    communities alike usable for locality-sensitive hashing.
+    """
+    filled = sigs.groupBy("subreddit").agg(
+        F.array_sort(F.collect_list(F.struct("bin", "h"))).alias("fs")
+    )
+    n = F.size("fs")
+
+    def prev_bin(k):
+        return F.when(k == 0, F.col("fs")[n - 1]["bin"] - F.lit(n_bins)).otherwise(
+            F.col("fs")[k - 1]["bin"]
+        )
+
+    def spread(k):
+        cur = F.col("fs")[k]
+        return F.transform(
+            F.sequence(prev_bin(k) + 1, cur["bin"]),
+            lambda i: F.struct(
+                F.pmod(i, F.lit(n_bins)).alias("bin"),
+                F.when(i == cur["bin"], cur["h"]).otherwise(F.xxhash64(cur["h"], cur["bin"] - i)).alias("v"),
+            ),
+        )
+
+    dense = F.array_sort(F.flatten(F.transform(F.sequence(F.lit(0), n - 1), spread)))
+    return filled.select("subreddit", F.transform(dense, lambda e: e["v"]).alias("values"))
+
+
 def approx_subreddit_similarity(
     comments: DataFrame, min_jaccard: float = 0.1, n_bins: int = 512, rows_per_band: int = 2
 ) -> DataFrame:
     """Estimated Jaccard similarity of author sets for pairs of community names.
 
-    Signatures are cut into bands of `rows_per_band` bins; two communities become
-    candidates when some band is identical and not empty in both. Candidate pairs come
-    from the same split self-join as the exact overlap (a band value shared by very many
-    communities is spread over several tasks). Each candidate is then scored by comparing
-    the two signatures: matching bins over bins filled in either.
+    Densified signatures are cut into bands of `rows_per_band` bins; two communities
+    become candidates when a whole band agrees, which happens with probability about
+    J**rows_per_band per band. Candidate pairs come from the same split self-join as the
+    exact overlap, so a band value shared by very many communities is spread over several
+    tasks. Each candidate is scored on its plain one-permutation signature: bins with the
+    same minimum over bins filled in either, which stays accurate for small communities.
     """
     sigs = minhash_signatures(comments, n_bins)
-    per_name = sigs.groupBy("subreddit").agg(
-        F.map_from_entries(F.collect_list(F.struct("bin", "h"))).alias("sig")
-    )
-    slots = F.transform(F.sequence(F.lit(0), F.lit(n_bins - 1)), lambda b: F.col("sig")[b])
-    arrays = per_name.select("subreddit", slots.alias("sig"))
+    dense = densified_signatures(sigs, n_bins)
     n_bands = n_bins // rows_per_band
-    bands = arrays.select(
+    bands = dense.select(
         "subreddit",
         F.posexplode(
             F.transform(
                 F.sequence(F.lit(0), F.lit(n_bands - 1)),
-                lambda j: F.slice(F.col("sig"), j * rows_per_band + 1, rows_per_band),
+                lambda j: F.slice(F.col("values"), j * rows_per_band + 1, rows_per_band),
             )
-        ).alias("band", "values"),
-    ).where(F.exists("values", lambda v: v.isNotNull()))
+        ).alias("band", "band_values"),
+    )
     keyed = bands.select(
-        "subreddit",
-        F.xxhash64(F.col("band"), F.to_json(F.col("values"))).alias("bucket"),
+        "subreddit", F.xxhash64(F.col("band"), F.col("band_values")).alias("bucket")
     ).distinct()
     candidates = pair_counts(keyed, "bucket", "subreddit").select("subreddit_a", "subreddit_b")
-    sig_a = arrays.select(F.col("subreddit").alias("subreddit_a"), F.col("sig").alias("sa"))
-    sig_b = arrays.select(F.col("subreddit").alias("subreddit_b"), F.col("sig").alias("sb"))
+    plain = sigs.groupBy("subreddit").agg(F.collect_list("h").alias("hs"))
+    sig_a = plain.select(F.col("subreddit").alias("subreddit_a"), F.col("hs").alias("ha"))
+    sig_b = plain.select(F.col("subreddit").alias("subreddit_b"), F.col("hs").alias("hb"))
     scored = candidates.join(sig_a, "subreddit_a").join(sig_b, "subreddit_b")
-    matches = F.size(
-        F.filter(F.zip_with("sa", "sb", lambda x, y: x.isNotNull() & (x == y)), lambda t: t)
-    )
-    filled = F.size(
-        F.filter(F.zip_with("sa", "sb", lambda x, y: x.isNotNull() | y.isNotNull()), lambda t: t)
-    )
+    bins_a = F.transform("ha", lambda h: F.pmod(h, F.lit(n_bins)))
+    bins_b = F.transform("hb", lambda h: F.pmod(h, F.lit(n_bins)))
+    matches = F.size(F.array_intersect("ha", "hb"))
+    filled = F.size(F.array_union(bins_a, bins_b))
     return (
         scored.select("subreddit_a", "subreddit_b", (matches / filled).alias("jaccard_est"))
         .where(F.col("jaccard_est") >= min_jaccard)
