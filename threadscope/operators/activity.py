@@ -87,7 +87,8 @@ def busy_subreddit_hours(grain: DataFrame, hour_threshold: int = HOUR_THRESHOLD)
 
 def karma_by_hour(grain: DataFrame) -> DataFrame:
     """Signed score sum per UTC hour of day, in 64 bits."""
-    return grain.groupBy("hour").agg(F.sum("karma").alias("karma")).orderBy("hour")
+    # At most 24 rows: sorted in one task, without a sampling pass for range bounds.
+    return grain.groupBy("hour").agg(F.sum("karma").alias("karma")).coalesce(1).orderBy("hour")
 
 
 def busy_total_by_day(grain: DataFrame, day_threshold: int = DAY_THRESHOLD) -> DataFrame:
@@ -101,18 +102,19 @@ def busy_total_by_day(grain: DataFrame, day_threshold: int = DAY_THRESHOLD) -> D
         .where(F.col("n_comments") >= day_threshold)
         .groupBy("day")
         .agg(F.sum("n_comments").alias("n_comments"))
+        .coalesce(1)
         .orderBy("day")
     )
 
 
 def total_by_hour(grain: DataFrame) -> DataFrame:
-    """All comments per UTC hour of day."""
-    return _counts(grain, ["hour"]).orderBy("hour")
+    """All comments per UTC hour of day (at most 24 rows, sorted in one task)."""
+    return _counts(grain, ["hour"]).coalesce(1).orderBy("hour")
 
 
 def total_by_day(grain: DataFrame) -> DataFrame:
-    """All comments per UTC day of month, with no community threshold."""
-    return _counts(grain, ["day"]).orderBy("day")
+    """All comments per UTC day of month, with no community threshold (at most 31 rows)."""
+    return _counts(grain, ["day"]).coalesce(1).orderBy("day")
 
 
 def total_comments(typed: DataFrame) -> DataFrame:
