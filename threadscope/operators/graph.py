@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.operators.overlap import SCORE_THRESHOLD, overlap_edges
+from threadscope.session import shared_folder
 
 
 def overlap_graph(
@@ -32,6 +33,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     itself, its neighbours and its label's label, which roughly halves long chains every
     round.
     """
+    shared_folder(edges.sparkSession)
     edges = edges.select("src", "dst").checkpoint(eager=True)
     labels = (
         edges.select(F.col("src").alias("subreddit"))
@@ -86,6 +88,7 @@ def weighted_pagerank(
     round and no rank mass dangles. Every `check_every` rounds the ranks are checkpointed
     and the loop stops once no rank moved by more than `tolerance` over the last round.
     """
+    shared_folder(edges.sparkSession)
     out_weight = edges.groupBy("src").agg(
         F.sum("weight").alias("_w_out"), F.count(F.lit(1)).alias("degree")
     )
@@ -137,6 +140,7 @@ def label_propagation(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
     Each round every node adopts the label carrying the greatest total edge weight among
     its neighbours, the smallest label on ties, until no label changes.
     """
+    shared_folder(edges.sparkSession)
     edges = edges.select("src", "dst", "weight").checkpoint(eager=True)
     labels = (
         edges.select(F.col("src").alias("subreddit"))
