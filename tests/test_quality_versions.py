@@ -54,3 +54,23 @@ def test_quarantine_names_the_failing_field(spark):
     good, bad = quality.split_valid(df)
     assert [(r.id, r.created_utc, r.score) for r in good.collect()] == [("a", 1425168000, 3)]
     assert sorted((r.id, r.failed_field) for r in bad.collect()) == [("b", "score"), ("c", "subreddit")]
+
+
+def test_quarantine_split_in_one_pass(spark, scratch_dir):
+    # Made-up rows: one good, one with a bad score, one with no community id.
+    rows = [
+        ("a", "t5_x", "x", "u", " 1425168000", "3"),
+        ("b", "t5_x", "x", "u", "1425168000", "12x"),
+        ("c", None, "x", "u", "1425168000", "1"),
+    ]
+    df = spark.createDataFrame(
+        rows, "id string, subreddit_id string, subreddit string, author string, created_utc string, score string"
+    )
+    path = f"{scratch_dir}/split"
+    quality.quarantine_comments(df, path)
+    good = quality.read_good(spark, path)
+    assert [(r.id, r.created_utc, r.score) for r in good.collect()] == [("a", 1425168000, 3)]
+    bad = quality.read_bad(spark, path)
+    assert sorted((r.id, r.failed_field, r.score) for r in bad.collect()) == [
+        ("b", "score", "12x"), ("c", "subreddit_id", "1")
+    ]

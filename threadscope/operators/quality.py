@@ -77,6 +77,34 @@ def split_valid(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def quarantine_comments(comments: DataFrame, path: str) -> None:
+    """Write comments split in one pass: `outcome=good` rows with integer created_utc and
+    score, `outcome=bad` rows as they came with the first failing field."""
+    marked = failed_field(comments)
+    good = F.col("failed_field").isNull()
+    outcome = F.when(good, F.lit("good")).otherwise(F.lit("bad"))
+    typed = [
+        F.when(good, parse_int64(f)).alias(f"{f}_int") for f in NUMBER_FIELDS
+    ]
+    marked.select("*", *typed, outcome.alias("outcome")).write.mode("errorifexists").partitionBy(
+        "outcome"
+    ).parquet(path)
+
+
+def read_good(spark, path: str) -> DataFrame:
+    """Good rows of a quarantine split, with created_utc and score as integers."""
+    rows = spark.read.parquet(path).where(F.col("outcome") == "good")
+    return rows.drop("created_utc", "score", "failed_field", "outcome").withColumnRenamed(
+        "created_utc_int", "created_utc"
+    ).withColumnRenamed("score_int", "score")
+
+
+def read_bad(spark, path: str) -> DataFrame:
+    """Bad rows of a quarantine split with the field that failed."""
+    rows = spark.read.parquet(path).where(F.col("outcome") == "bad")
+    return rows.drop("created_utc_int", "score_int", "outcome")
+
+
 def duplicate_comment_report(comments: DataFrame) -> DataFrame:
     """Rows, ids, distinct rows, exact repeats and re-fetched versions, in one row.
 

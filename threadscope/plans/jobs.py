@@ -216,7 +216,10 @@ def event_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_comments(tables.read_comments(spark, data_dir))
+    """Set bad rows aside in a quarantine folder and report field-level validation counts."""
+    comments = tables.read_comments(spark, data_dir)
+    quality.quarantine_comments(comments, fresh_path(spark, "validated_comments"))
+    return quality.validate_comments(comments)
 
 
 def duplicate_comment_report(spark: SparkSession, data_dir: str) -> DataFrame:
