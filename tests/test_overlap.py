@@ -65,3 +65,18 @@ def test_split_of_wide_authors_is_exact(spark):
 def test_no_cartesian_product_in_plan(spark, sf_small):
     plan = jobs.subreddit_overlap(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_new_pair_counts_add_up_to_the_whole(spark):
+    # Made-up memberships arriving in two rounds, with one wide author.
+    first = [("w", f"c{i:02d}") for i in range(0, 30, 2)] + [("u", "c01"), ("u", "c02"), ("v", "c03")]
+    second = [("w", f"c{i:02d}") for i in range(1, 30, 2)] + [("u", "c03"), ("v", "c04"), ("x", "c05")]
+    schema = "author string, subreddit string"
+    before = spark.createDataFrame(first, schema)
+    new = spark.createDataFrame(second, schema)
+    everything = before.unionByName(new)
+    old_pairs = overlap.pair_counts(before, "author", "subreddit", block_size=4)
+    gained = overlap.new_pair_counts(new, everything, "author", "subreddit", block_size=4)
+    total = old_pairs.unionByName(gained).groupBy("subreddit_a", "subreddit_b").sum("n")
+    direct = overlap.pair_counts(everything, "author", "subreddit")
+    assert sorted(map(tuple, total.collect())) == sorted(map(tuple, direct.collect()))

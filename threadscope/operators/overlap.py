@@ -66,6 +66,47 @@ def pair_counts(
     return joined.groupBy("subreddit_a", "subreddit_b").agg(F.count(F.lit(1)).alias("n"))
 
 
+def new_pair_counts(
+    new: DataFrame, everything: DataFrame, key: str, item: str, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Pairs gained when the memberships in `new` are added: (subreddit_a, subreddit_b, n).
+
+    `everything` holds all distinct memberships including `new`. A key's new pairs are
+    those with at least one new member: new with old, counted once each, and new with new,
+    counted once per unordered pair. Adding these counts to the previous pair counts gives
+    the counts over `everything` without joining the old memberships with themselves
+    again. Wide keys are split over tasks as in `pair_counts`.
+    """
+    flagged = everything.join(
+        new.select(key, item).withColumn("_new", F.lit(True)), [key, item], "left"
+    ).withColumn("_new", F.coalesce(F.col("_new"), F.lit(False)))
+    sized = flagged.withColumn("_width", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    sized = sized.withColumn(
+        "_slices", F.greatest(F.lit(1), F.ceil(F.col("_width") / F.lit(block_size))).cast("int")
+    )
+    left = sized.where(F.col("_new")).select(
+        key,
+        F.col(item).alias("_x"),
+        F.pmod(F.xxhash64(item), F.col("_slices")).cast("int").alias("_slice"),
+    )
+    right = sized.select(
+        key,
+        F.col(item).alias("_y"),
+        F.col("_new").alias("_y_new"),
+        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
+    )
+    joined = left.join(right, [key, "_slice"]).where(
+        (F.col("_x") != F.col("_y")) & (~F.col("_y_new") | (F.col("_x") > F.col("_y")))
+    )
+    return (
+        joined.select(
+            F.greatest("_x", "_y").alias("subreddit_a"), F.least("_x", "_y").alias("subreddit_b")
+        )
+        .groupBy("subreddit_a", "subreddit_b")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def subreddit_overlap(typed: DataFrame, score_threshold: int | None = SCORE_THRESHOLD) -> DataFrame:
     """Per pair of names, authors with a comment above the threshold in each; largest first."""
     pairs = pair_counts(memberships(typed, score_threshold), "author", "subreddit")
