@@ -43,13 +43,15 @@ def test_validity_rules(spark):
         (13, '{"subreddit_id":"t5_x","subreddit":"x","created_utc":null,"score":2}'),
         (14, '{"subreddit_id":"t5_x","subreddit":"Caf\\u00e9","author":null,"created_utc":1,"score":2.5}'),
         (15, '{"subreddit_id":"t5_x","subreddit":"Caf\\u00e9","author":null,"created_utc":1,"score":-2,"extra":[1]}'),
+        (16, '{"subreddit_id":"t5_x","subreddit":"x","created_utc":1,"score":2} trailing'),
+        (17, "{'subreddit_id':'t5_x','subreddit':'x','created_utc':1,'score':2}"),
     ]
     parsed = json_lines.parse_comment_lines(spark.createDataFrame(lines, "seq long, line string"))
     got = {r.seq: (r.reason, r.created_utc, r.score, r.subreddit) for r in parsed.collect()}
     assert got[1] == (None, 1425168000, 3, "x")
     assert got[2] == (None, 1425168000, -4, "x")
     assert got[15] == (None, 1, -2, "Café")
-    for seq in (3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14):
+    for seq in (3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 16, 17):
         assert got[seq][0] is not None, seq
 
 

@@ -46,6 +46,7 @@ def _rejection(rec: Column, line: Column) -> Column:
     not_object = (
         line.isNull()
         | ~trimmed(line).startswith("{")
+        | ~trimmed(line).endswith("}")
         | rec.isNull()
         | rec[_CORRUPT].isNotNull()
     )
@@ -62,7 +63,11 @@ def _rejection(rec: Column, line: Column) -> Column:
 
 def parse_comment_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Parse each line; keep the other input columns, add typed fields and `reason`."""
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": _CORRUPT,
+        "allowSingleQuotes": "false",
+    }
     parsed = lines.withColumn("_rec", F.from_json(F.col(line), RECORD_SCHEMA, options))
     rec = F.col("_rec")
     others = [c for c in lines.columns if c != line]
