@@ -32,6 +32,8 @@ CASES = [
     (jobs.score_histogram, activity.SCORE_HISTOGRAM_SQL),
     (jobs.placeholder_author_share, activity.PLACEHOLDER_AUTHOR_SHARE_SQL),
     (jobs.comments_per_subscriber, activity.COMMENTS_PER_SUBSCRIBER_SQL),
+    (jobs.karma_by_day, activity.KARMA_BY_DAY_SQL),
+    (jobs.busy_subreddit_dates, activity.BUSY_SUBREDDIT_DATES_SQL),
 ]
 
 
@@ -133,3 +135,12 @@ def test_utc_buckets_ignore_session_zone(spark, golden):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_busy_dates_keep_months_apart(spark):
+    # Made-up comments: two on 1 March and two on 1 February, one community.
+    rows = [("t5_a", "a", "u", t, "1") for t in ("1425168000", "1425168001", "1422748800", "1422748801")]
+    typed = typed_comments(spark.createDataFrame(rows, GOLDEN_SCHEMA))
+    assert _rows(activity.busy_subreddit_days(activity.activity_grain(typed), 3)) == [(1, 4, "a")]
+    assert _rows(activity.busy_subreddit_dates(typed, 3)) == []
+    assert len(_rows(activity.busy_subreddit_dates(typed, 1))) == 2

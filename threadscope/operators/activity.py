@@ -403,3 +403,33 @@ COMMENTS_PER_SUBSCRIBER_SQL = (
     "FROM communities k LEFT JOIN (SELECT subreddit_id, count(*) AS n FROM comments GROUP BY 1) x "
     "ON k.subreddit_id = x.subreddit_id"
 )
+
+
+def karma_by_day(grain: DataFrame) -> DataFrame:
+    """Signed score sum per UTC day of month (months merge), the daily companion of
+    `karma_by_hour`; at most 31 rows, sorted in one task."""
+    return grain.groupBy("day").agg(F.sum("karma").alias("karma")).coalesce(1).orderBy("day")
+
+
+def busy_subreddit_dates(typed: DataFrame, day_threshold: int = DAY_THRESHOLD) -> DataFrame:
+    """Community and calendar-date cells with strictly more than `day_threshold` comments.
+
+    Unlike `busy_subreddit_days`, dates of different months never merge, so late comments
+    from the previous month cannot lift a day of the archive's month over the threshold.
+    """
+    return (
+        typed.groupBy(*K, "date")
+        .agg(F.count(F.lit(1)).alias("n_comments"))
+        .where(F.col("n_comments") > day_threshold)
+        .select("date", "n_comments", *K)
+        .orderBy("date", F.desc("n_comments"), "subreddit", "subreddit_id")
+    )
+
+
+KARMA_BY_DAY_SQL = with_typed(
+    "SELECT dom AS day, CAST(sum(s) AS BIGINT) AS karma FROM cb GROUP BY dom"
+)
+BUSY_SUBREDDIT_DATES_SQL = with_typed(
+    "SELECT d AS date, count(*) AS n_comments, subreddit_id, subreddit FROM cb "
+    "GROUP BY subreddit_id, subreddit, d HAVING count(*) > 1000"
+)

@@ -48,6 +48,37 @@ def event_day_response(typed: DataFrame, schedule: DataFrame, radius: int = 3) -
     )
 
 
+def event_author_turnout(typed: DataFrame, schedule: DataFrame, radius: int = 3) -> DataFrame:
+    """Distinct authors of each scheduled community on the days around its events,
+    against its mean daily distinct authors over the archive's span.
+
+    The author-level companion of `event_day_response`: it separates a burst of comments
+    by the regulars from a burst of people who only show up for the event.
+    """
+    lo = typed.select(F.min("date")).scalar()
+    hi = typed.select(F.max("date")).scalar()
+    chosen = typed.join(
+        F.broadcast(schedule.select("subreddit").distinct()), "subreddit", "left_semi"
+    )
+    authors = chosen.groupBy(*K, "date").agg(F.count_distinct("author").alias("n_authors"))
+    zeros = authors.select(*K).distinct().select(
+        *K, F.explode(F.sequence(lo, hi)).alias("date"), F.lit(0).cast("bigint").alias("n_authors")
+    )
+    daily = authors.unionByName(zeros).groupBy(*K, "date").agg(F.sum("n_authors").alias("n_authors"))
+    around = daily.join(F.broadcast(_event_days(schedule, radius)), ["subreddit", "date"])
+    per_offset = around.groupBy(*K, "day_offset").agg(
+        F.count(F.lit(1)).alias("n_events"), F.avg("n_authors").alias("mean_authors")
+    )
+    means = daily.groupBy(*K).agg(F.avg("n_authors").alias("_mean"))
+    return per_offset.join(means, K).select(
+        *K,
+        F.col("day_offset").cast("int").alias("day_offset"),
+        "n_events",
+        "mean_authors",
+        F.when(F.col("_mean") != 0, F.col("mean_authors") / F.col("_mean")).alias("lift"),
+    )
+
+
 def event_hour_response(typed: DataFrame, schedule: DataFrame, radius: int = 6) -> DataFrame:
     """Mean hourly comments at each hour offset around events' start, against the same
     hours of day in general."""
@@ -161,6 +192,23 @@ EVENT_DAY_RESPONSE_SQL = with_typed(
     "USING (subreddit_id, subreddit) GROUP BY a.subreddit_id, a.subreddit, a.o, m.mn",
     *_EVENT_DAILY_CTES,
 )
+EVENT_AUTHOR_TURNOUT_SQL = with_typed(
+    "SELECT a.subreddit_id, a.subreddit, a.o AS day_offset, count(*) AS n_events, avg(a.n) AS mean_authors, "
+    "CASE WHEN m.mn = 0 THEN NULL ELSE avg(a.n) / m.mn END AS lift FROM around a "
+    "JOIN (SELECT subreddit_id, subreddit, avg(n) AS mn FROM daily GROUP BY 1, 2) m "
+    "USING (subreddit_id, subreddit) GROUP BY a.subreddit_id, a.subreddit, a.o, m.mn",
+    "span AS (SELECT min(d) AS lo, max(d) AS hi FROM cb)",
+    "ks AS (SELECT DISTINCT subreddit_id, subreddit FROM cb WHERE subreddit IN (SELECT subreddit FROM schedule))",
+    "daily AS (SELECT g.subreddit_id, g.subreddit, g.d, CAST(coalesce(x.n, 0) AS BIGINT) AS n FROM "
+    "(SELECT ks.*, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM ks, span) g "
+    "LEFT JOIN (SELECT subreddit_id, subreddit, d, count(DISTINCT author) AS n FROM cb GROUP BY 1, 2, 3) x "
+    "USING (subreddit_id, subreddit, d))",
+    "ev AS (SELECT DISTINCT subreddit, event_utc, "
+    "DATE '1970-01-01' + CAST(floor(event_utc / 86400) AS INTEGER) AS ed FROM schedule)",
+    "offs AS (SELECT CAST(range AS INTEGER) AS o FROM range(-3, 4))",
+    "around AS (SELECT daily.*, ev.event_utc, offs.o FROM daily JOIN ev ON daily.subreddit = ev.subreddit "
+    "JOIN offs ON daily.d = ev.ed + offs.o)",
+)
 EVENT_PEAK_OFFSET_SQL = with_typed(
     "SELECT subreddit_id, subreddit, event_utc, CAST(arg_min(o, (-n, o)) AS INTEGER) AS peak_offset, "
     "max(n) AS peak_n, CAST(count(*) AS INTEGER) AS n_days FROM around GROUP BY 1, 2, 3",

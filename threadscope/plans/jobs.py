@@ -336,3 +336,17 @@ def daily_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.hourly_profile_clusters(_typed(spark, data_dir))
+
+
+def karma_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.karma_by_day(_grain(spark, data_dir))
+
+
+def busy_subreddit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.busy_subreddit_dates(_typed(spark, data_dir))
+
+
+def event_author_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_author_turnout(
+        _typed(spark, data_dir), tables.read_schedule(spark, data_dir)
+    )
