@@ -144,3 +144,18 @@ def test_busy_dates_keep_months_apart(spark):
     assert _rows(activity.busy_subreddit_days(activity.activity_grain(typed), 3)) == [(1, 4, "a")]
     assert _rows(activity.busy_subreddit_dates(typed, 3)) == []
     assert len(_rows(activity.busy_subreddit_dates(typed, 1))) == 2
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.comments_by_subreddit, jobs.karma_by_hour, jobs.busy_total_by_day, jobs.total_by_date],
+    ids=lambda j: j.__name__,
+)
+def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf_small, job):
+    plan = _plan(job(spark, sf_small))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "body" not in plan.split("ReadSchema:")[1].split("\n")[0]
