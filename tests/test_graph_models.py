@@ -67,24 +67,92 @@ def test_pagerank_matches_dense_solution(spark, sf_small):
     assert sum(v[0] for v in got.values()) == pytest.approx(1.0, rel=1e-6)
 
 
-def test_clusters_cover_every_connected_node(spark, sf_small):
-    clusters = jobs.overlap_communities_clustering(spark, sf_small).collect()
-    assert clusters
-    sizes: dict[str, int] = {}
-    for r in clusters:
-        sizes[r.cluster] = sizes.get(r.cluster, 0) + 1
-    assert all(sizes[r.cluster] == r.cluster_size for r in clusters)
-    assert len({r.subreddit for r in clusters}) == len(clusters)
-
+def test_clusters_match_plain_label_propagation(spark, sf_small):
+    from threadscope.operators.overlap import subreddit_overlap
 
-def test_forecast_covers_a_week_per_community(spark, sf_small):
+    pairs = [tuple(r) for r in subreddit_overlap(jobs._typed(spark, sf_small), None).collect()]
+    neighbours: dict[str, dict[str, int]] = {}
+    for n, a, b in pairs:
+        neighbours.setdefault(a, {})[b] = n
+        neighbours.setdefault(b, {})[a] = n
+    labels = {v: v for v in neighbours}
+    for _ in range(20):
+        votes = {}
+        for v, nbrs in neighbours.items():
+            tally: dict[str, int] = {}
+            for u, w in nbrs.items():
+                tally[labels[u]] = tally.get(labels[u], 0) + w
+            votes[v] = min(tally, key=lambda c: (-tally[c], c))
+        changed = votes != labels
+        labels = votes
+        if not changed:
+            break
+    got = {r.subreddit: (r.cluster, r.cluster_size) for r in jobs.overlap_communities_clustering(spark, sf_small).collect()}
+    sizes: dict[str, int] = {}
+    for c in labels.values():
+        sizes[c] = sizes.get(c, 0) + 1
+    assert got == {v: (c, sizes[c]) for v, c in labels.items()}
+
+
+def test_forecast_matches_level_times_weekday_factor(spark, sf_small):
+    import pandas as pd
+
+    daily = jobs.daily_activity_filled(spark, sf_small).toPandas()
+    daily["date"] = pd.to_datetime(daily["date"])
+    last = daily["date"].max()
+    daily["wd"] = daily["date"].dt.isocalendar().day
+    expected = {}
+    for (sid, name), g in daily.groupby(["subreddit_id", "subreddit"]):
+        mean = g.n_comments.mean()
+        level = g[g.date > last - pd.Timedelta(days=14)].n_comments.mean()
+        for ahead in range(1, 8):
+            day = last + pd.Timedelta(days=ahead)
+            wd_mean = g[g.wd == day.isocalendar()[2]].n_comments.mean()
+            factor = wd_mean / mean if mean > 0 else 1.0
+            expected[(sid, name, day.date())] = level * factor
     rows = jobs.daily_activity_forecast(spark, sf_small).collect()
-    n_communities = jobs._typed(spark, sf_small).select("subreddit_id", "subreddit").distinct().count()
-    assert len(rows) == 7 * n_communities
-    assert all(r.forecast_n >= 0 for r in rows)
+    assert len(rows) == len(expected)
+    for r in rows:
+        assert r.forecast_n == pytest.approx(expected[(r.subreddit_id, r.subreddit, r.date)], rel=1e-9, abs=1e-9)
+
+
+def test_forecast_beats_a_flat_mean_on_held_out_week(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from threadscope.operators.modeling import daily_activity_forecast
+
+    typed = jobs._typed(spark, sf_small)
+    last = typed.agg(F.max("date")).first()[0]
+    import datetime as dt
+
+    cut = last - dt.timedelta(days=7)
+    history = typed.where(F.col("date") <= cut)
+    forecast = daily_activity_forecast(history).select("subreddit_id", "subreddit", "date", "forecast_n")
+    actual = jobs.daily_activity_filled(spark, sf_small).where(F.col("date") > cut)
+    flat = (
+        jobs.daily_activity_filled(spark, sf_small)
+        .where(F.col("date") <= cut)
+        .groupBy("subreddit_id", "subreddit")
+        .agg(F.avg("n_comments").alias("flat"))
+    )
+    joined = forecast.join(actual, ["subreddit_id", "subreddit", "date"]).join(flat, ["subreddit_id", "subreddit"])
+    errors = joined.agg(
+        F.avg(F.abs(F.col("forecast_n") - F.col("n_comments"))).alias("model"),
+        F.avg(F.abs(F.col("flat") - F.col("n_comments"))).alias("flat"),
+    ).first()
+    assert errors.model <= errors.flat * 1.25
 
 
 def test_profile_clusters(spark, sf_small):
     rows = jobs.hourly_profile_clusters(spark, sf_small).collect()
-    assert rows and all(0 <= r.distance_from_site <= 1 for r in rows)
+    typed = jobs._typed(spark, sf_small).select("subreddit_id", "subreddit", "hour").toPandas()
+    site = typed.groupby("hour").size() / len(typed)
+    site = site.reindex(range(24), fill_value=0.0)
+    assert len(rows) == typed.groupby(["subreddit_id", "subreddit"]).ngroups
+    for r in rows:
+        own = typed[(typed.subreddit_id == r.subreddit_id) & (typed.subreddit == r.subreddit)]
+        share = (own.groupby("hour").size() / len(own)).reindex(range(24), fill_value=0.0)
+        assert r.n_comments == len(own)
+        assert r.distance_from_site == pytest.approx(0.5 * (share - site).abs().sum(), abs=1e-9)
+        assert r.peak_hour == int(np.argmax(share.to_numpy()))
     assert {r.cluster for r in rows} <= set(range(4))
