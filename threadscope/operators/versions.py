@@ -88,34 +88,49 @@ def merge_rescans(
     that reports them. Exact repeats count once, ids the table lacks are ignored, and
     running the same feed again changes nothing (nothing is newer than the state anymore).
     Only the buckets holding updated ids are rewritten.
+
+    The newest value of each field is found per id over the whole feed first (a partial
+    aggregate, so one comment re-fetched a billion times costs one row per task); it
+    applies exactly when it is newer than the state. Only the count of applied updates
+    needs the distinct fetch times joined with the state.
     """
-    feed = rescans.select("id", "retrieved_on", "score", "author", "body", "edited").distinct()
+    feed = rescans.select("id", "retrieved_on", "score", "author", "body", "edited")
+    ret = F.col("retrieved_on")
+
+    def newest(column: str):
+        reported = F.when(F.col(column).isNotNull(), ret)
+        return F.max_by(F.struct(ret.alias("at"), F.col(column).alias("v")), reported)
+
+    winners = feed.groupBy("id").agg(
+        F.max_by(F.struct(ret.alias("at"), F.col("score").alias("v")), ret).alias("_score"),
+        newest("author").alias("_author"),
+        newest("body").alias("_body"),
+        newest("edited").alias("_edited"),
+    )
     state = keyed_table.touched_rows(spark, path, feed.select("id"), "id", n_buckets)
-    applied = feed.join(
-        state.select("id", F.col("retrieved_on").alias("_base")), "id"
-    ).where(F.col("retrieved_on") > F.col("_base"))
-
-    def latest_reported(column: str):
-        return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("retrieved_on")))
-
-    updates = applied.groupBy("id").agg(
-        F.max_by("score", "retrieved_on").alias("_score"),
-        latest_reported("author").alias("_author"),
-        latest_reported("body").alias("_body"),
-        latest_reported("edited").alias("_edited"),
-        F.max("retrieved_on").alias("_retrieved_on"),
-        F.count(F.lit(1)).cast("int").alias("_n"),
+    applied = (
+        feed.select("id", "retrieved_on")
+        .distinct()
+        .join(state.select("id", F.col("retrieved_on").alias("_base")), "id")
+        .where(ret > F.col("_base"))
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).cast("int").alias("_n"))
     )
-    merged = state.join(updates, "id", "left").select(
+    base = F.col("retrieved_on")
+
+    def take(field: str, current: str):
+        return F.when(F.col(field)["at"] > base, F.col(field)["v"]).otherwise(F.col(current))
+
+    merged = state.join(winners, "id", "left").join(applied, "id", "left").select(
         "id",
         "subreddit_id",
         "subreddit",
-        F.coalesce("_author", "author").alias("author"),
+        take("_author", "author").alias("author"),
         "created_utc",
-        F.coalesce("_score", "score").alias("score"),
-        F.coalesce("_body", "body").alias("body"),
-        F.coalesce("_edited", "edited").alias("edited"),
-        F.coalesce("_retrieved_on", "retrieved_on").alias("retrieved_on"),
+        take("_score", "score").alias("score"),
+        take("_body", "body").alias("body"),
+        take("_edited", "edited").alias("edited"),
+        F.when(F.col("_score")["at"] > base, F.col("_score")["at"]).otherwise(base).alias("retrieved_on"),
         (F.col("n_updates") + F.coalesce("_n", F.lit(0))).cast("int").alias("n_updates"),
         keyed_table.BUCKET,
     )
