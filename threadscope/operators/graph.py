@@ -78,7 +78,7 @@ def overlap_components(
 def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     max_rounds: int = 1000,
     check_every: int = 10,
 ) -> DataFrame:
@@ -86,7 +86,8 @@ def weighted_pagerank(
 
     The graph is undirected and every node has an edge, so every node receives flow each
     round and no rank mass dangles. Every `check_every` rounds the ranks are checkpointed
-    and the loop stops once no rank moved by more than `tolerance` over the last round.
+    and the loop stops once no rank moved by more than `tolerance` of its value over the
+    last round; the remaining error is then below about 6 * `tolerance` relative.
     """
     shared_folder(edges.sparkSession)
     out_weight = edges.groupBy("src").agg(
@@ -119,7 +120,7 @@ def weighted_pagerank(
         ranks = step(previous).checkpoint(eager=True)
         delta = (
             ranks.join(previous.withColumnRenamed("rank", "_old"), "subreddit")
-            .agg(F.max(F.abs(F.col("rank") - F.col("_old"))))
+            .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")))
             .first()[0]
         )
         if delta is not None and delta < tolerance:
