@@ -1,4 +1,4 @@
-"""Comparison helpers: run a reference query in DuckDB over the same Parquet tables and
+"""Comparison helpers: run a DuckDB query stating the expected result over the same Parquet tables and
 compare it with a Spark result as a multiset of rows, with a tolerance for floats."""
 
 from __future__ import annotations

@@ -173,7 +173,7 @@ def test_numbers_beyond_32_bits(spark, scratch_dir):
     assert karma == ["(0,4000000000)"]
 
 
-def test_tsv_round_trip_matches_reference(spark, sf_small):
+def test_tsv_round_trip_matches_expected_sql(spark, sf_small):
     from tests.helpers import assert_same_rows
 
     assert_same_rows(jobs.json_to_tsv(spark, sf_small), sf_small, jobs.JSON_TO_TSV_SQL)

@@ -307,7 +307,7 @@ def comments_per_subscriber(communities: DataFrame, comments: DataFrame) -> Data
     )
 
 
-# Reference queries (DuckDB over the raw tables) for tests.
+# Expected results as DuckDB queries over the raw tables, used by the tests.
 COMMENTS_BY_SUBREDDIT_SQL = with_typed(
     "SELECT count(*) AS n_comments, subreddit FROM cb GROUP BY subreddit_id, subreddit"
 )

@@ -4,9 +4,9 @@ PageRank and label-propagation clusters.
 Nodes are community names and edges the overlap pairs (shared high-scoring authors), with
 the shared-author count as weight. The graph has at most one node per community, but each
 algorithm is still a loop of DataFrame joins and grouped aggregates run by the cluster,
-never collected to the driver. Every few rounds the current state is checkpointed to the
+never collected to the Spark driver. Every few rounds the current state is checkpointed to the
 shared checkpoint folder so lineage stays short and a lost executor costs only the rounds
-since the last checkpoint. The driver only reads one number per round to decide whether
+since the last checkpoint. The Spark driver only reads one number per round to decide whether
 the loop has converged.
 """
 

@@ -1,7 +1,7 @@
-"""Shared DuckDB SQL fragments for the reference queries that test the Spark operators.
+"""Shared DuckDB SQL fragments for the DuckDB queries that state expected results for the tests.
 
 The fragments restate the typed-comments rules (numbers trimmed of spaces, tabs and line
-breaks; UTC buckets by arithmetic on epoch seconds) so each reference query reads the raw
+breaks; UTC buckets by arithmetic on epoch seconds) so each of those queries reads the raw
 `comments` view the same way the Spark jobs do.
 """
 
