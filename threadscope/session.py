@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,11 +13,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Jobs that must materialise intermediate tables or cut lineage write under this folder,
     which every executor can reach; a machine-local temporary folder would not survive
-    the loss of an executor.
+    the loss of an executor. Only a local-mode session without the setting gets a fresh
+    temporary folder of its own.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A local session runs every executor on this machine, so a local folder is shared.
+        folder = tempfile.mkdtemp(prefix="threadscope-")
     if not folder:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     if not spark.sparkContext.getCheckpointDir():
