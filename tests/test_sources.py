@@ -177,3 +177,13 @@ def test_tsv_round_trip_matches_expected_sql(spark, sf_small):
     from tests.helpers import assert_same_rows
 
     assert_same_rows(jobs.json_to_tsv(spark, sf_small), sf_small, jobs.JSON_TO_TSV_SQL)
+
+
+def test_run_job_command_writes_parquet(spark, sf_tiny, scratch_dir):
+    from threadscope.plans import run_job
+
+    assert "subreddit_overlap" in run_job.available_jobs()
+    assert run_job.main(["comments_by_subreddit", sf_tiny, f"{scratch_dir}/out"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/out").count() > 0
+    with pytest.raises(SystemExit):
+        run_job.main(["no_such_job", sf_tiny, f"{scratch_dir}/other"])
