@@ -49,7 +49,8 @@ def pair_counts(
     appear.
     """
     sized = members.withColumn("_width", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    sized = sized.withColumn(
+    # A key with one member forms no pair; most authors comment in a single community.
+    sized = sized.where(F.col("_width") >= 2).withColumn(
         "_slices", F.greatest(F.lit(1), F.ceil(F.col("_width") / F.lit(block_size))).cast("int")
     )
     left = sized.select(
@@ -81,7 +82,7 @@ def new_pair_counts(
         new.select(key, item).withColumn("_new", F.lit(True)), [key, item], "left"
     ).withColumn("_new", F.coalesce(F.col("_new"), F.lit(False)))
     sized = flagged.withColumn("_width", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    sized = sized.withColumn(
+    sized = sized.where(F.col("_width") >= 2).withColumn(
         "_slices", F.greatest(F.lit(1), F.ceil(F.col("_width") / F.lit(block_size))).cast("int")
     )
     left = sized.where(F.col("_new")).select(
