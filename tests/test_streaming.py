@@ -70,7 +70,10 @@ def test_busy_alert_raised_once_with_final_values(spark, scratch_dir):
     _run(busy_alerts.start(spark, watch, out, ckpt, threshold=3))
     alerts = spark.read.parquet(f"{out}/alerts").collect()
     assert len(alerts) == 1
-    got = [(r.subreddit, r.alert_retrieved_on, r.n_comments) for r in busy_alerts.read_alerts(spark, out).collect()]
+    got = [
+        (r.subreddit, r.alert_retrieved_on, r.n_comments)
+        for r in busy_alerts.read_alerts(spark, out, threshold=3).collect()
+    ]
     assert got == [("a", BASE + 51, 4)]
 
 
@@ -128,3 +131,32 @@ def test_streamed_reports_equal_the_batch_job(spark, scratch_dir):
     batch_job.run(spark, source, list(batch_outputs.values()), 3, 2, 100)
     assert streamed == sorted(map(tuple, read_report_lines(spark, batch_outputs).collect()))
     assert any(r[0] == "subreddit_overlap" for r in streamed)
+
+
+def test_busy_cells_merge_is_exactly_once_on_replay(spark, scratch_dir):
+    path = f"{scratch_dir}/cells"
+    # Made-up fetch times for one cell arriving in two batches; the second is replayed.
+    rows1 = spark.createDataFrame([("t5_a", "a", dt.date(2015, 3, 1), t) for t in (50, 40)], "subreddit_id string, subreddit string, date date, retrieved_on long")
+    rows2 = spark.createDataFrame([("t5_a", "a", dt.date(2015, 3, 1), t) for t in (10, 60)], "subreddit_id string, subreddit string, date date, retrieved_on long")
+    busy_alerts.merge_cells(spark, path, busy_alerts.reduce_batch(rows1, 3), 0, 3, 4)
+    busy_alerts.merge_cells(spark, path, busy_alerts.reduce_batch(rows2, 3), 1, 3, 4)
+    once = busy_alerts.keyed_table.read_keyed(spark, path, busy_alerts.CELL_SCHEMA).collect()
+    busy_alerts.merge_cells(spark, path, busy_alerts.reduce_batch(rows2, 3), 1, 3, 4)
+    twice = busy_alerts.keyed_table.read_keyed(spark, path, busy_alerts.CELL_SCHEMA).collect()
+    assert once == twice
+    (cell,) = twice
+    assert (cell.n_comments, cell.prev_n, list(cell.smallest), cell.last_batch) == (4, 2, [10, 40, 50], 1)
+
+
+def test_batch_reduction_limits_rows_per_cell_before_the_shuffle(spark, sf_small):
+    from threadscope.sources.tables import read_comments, typed_comments
+
+    rows = typed_comments(read_comments(spark, sf_small)).select(*busy_alerts.KEYS, "retrieved_on")
+    plan = busy_alerts.reduce_batch(rows, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # Made-up cell with 100 fetch times.
+    cell_rows = spark.range(100).selectExpr(
+        "'t5_a' AS subreddit_id", "'a' AS subreddit", "DATE'2015-03-01' AS date", "id AS retrieved_on"
+    )
+    (cell,) = busy_alerts.reduce_batch(cell_rows, 5).collect()
+    assert cell._n == 100 and sorted(cell._smallest) == [0, 1, 2, 3, 4]

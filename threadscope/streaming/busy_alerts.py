@@ -1,28 +1,25 @@
 """One alert when a community's comments on a UTC date reach the busy-day threshold.
 
-A custom stateful operator (`applyInPandasWithState`) keeps per (community, date) the
-running count and the `threshold` smallest fetch times seen so far, which is all that is
-needed to know when the count first reached the threshold, whatever order rows arrive in.
-State per cell is bounded by `threshold` values and rows reach the operator as Arrow
-batches, so even a cell holding a third of a micro-batch is processed in bounded memory.
-
-The operator emits each changed cell once per micro-batch, flagging the batch in which
-the cell first reaches the threshold. The sink appends alerts to a per-batch folder (an
-alert is raised exactly once: the flag lives in checkpointed state) and upserts the
-current cell values into a keyed table, so the final fetch time and count are exact even
-when earlier-fetched rows arrive after the alert.
+Each micro-batch is first reduced per (community, date) cell: its row count, and its
+`threshold` smallest fetch times, found with a per-cell row limit that Spark applies inside
+every task before the shuffle, so a cell holding a third of a batch still ships at most
+`threshold` values per task. The reduced batch is merged into a keyed cell table holding
+the running count, the count before the last batch that changed it, and the `threshold`
+smallest fetch times seen so far, which is all that is needed to know when the count first
+reached the threshold, whatever order rows arrive in.
+
+A cell alerts in the batch that lifts its count from below the threshold to at least the
+threshold. Alerts go to a folder owned by that batch and are derived from the merged table,
+so a replayed batch rewrites exactly the same alerts, and a cell that already alerted can
+never alert again: each alert is raised exactly once across restarts. The final fetch
+time and count come from the cell table, exact even when earlier-fetched rows arrive late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from threadscope.operators.activity import K
 from threadscope.sources import keyed_table
@@ -32,43 +29,67 @@ from threadscope.streaming.common import comment_stream, write_batch
 KEYS = [*K, "date"]
 THRESHOLD = 1000
 
-OUTPUT_SCHEMA = (
-    "subreddit_id string, subreddit string, date date, n_comments long, "
-    "alert_retrieved_on long, alert_now boolean"
+CELL_SCHEMA = (
+    "subreddit_id string, subreddit string, date date, n_comments bigint, prev_n bigint, "
+    "smallest array<bigint>, last_batch bigint"
 )
-STATE_SCHEMA = "n long, smallest array<long>, alerted boolean"
-
-
-def _cell_updater(threshold: int):
-    def update(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            n, smallest, alerted = state.get
-            smallest = np.asarray(smallest if smallest is not None else [], dtype=np.int64)
-        else:
-            n, smallest, alerted = 0, np.empty(0, dtype=np.int64), False
-        for batch in batches:
-            n += len(batch)
-            values = np.concatenate([smallest, batch["retrieved_on"].to_numpy(dtype=np.int64)])
-            if len(values) > threshold:
-                values = np.partition(values, threshold - 1)[:threshold]
-            smallest = np.sort(values)
-        reached = n >= threshold
-        alert_now = bool(reached and not alerted)
-        state.update((int(n), smallest.tolist(), bool(alerted or reached)))
-        yield pd.DataFrame(
-            {
-                "subreddit_id": [key[0]],
-                "subreddit": [key[1]],
-                "date": [key[2]],
-                "n_comments": [int(n)],
-                "alert_retrieved_on": [int(smallest[threshold - 1]) if reached else None],
-                "alert_now": [alert_now],
-            }
-        )
-
-    return update
+
+
+def reduce_batch(rows: DataFrame, threshold: int) -> DataFrame:
+    """Per cell of one batch: its row count and its `threshold` smallest fetch times."""
+    counts = rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy(*KEYS).orderBy("retrieved_on")
+    firsts = (
+        rows.select(*KEYS, "retrieved_on", F.row_number().over(order).alias("_rank"))
+        .where(F.col("_rank") <= threshold)
+        .groupBy(*KEYS)
+        .agg(F.collect_list("retrieved_on").alias("_smallest"))
+    )
+    return counts.join(firsts, KEYS)
+
+
+def merge_cells(
+    spark: SparkSession, path: str, delta: DataFrame, batch_id: int, threshold: int, n_buckets: int
+) -> None:
+    """Add one reduced batch to the cell table; a cell this batch already changed is kept."""
+    fresh_rows = delta.select(
+        *KEYS,
+        F.col("_n").alias("n_comments"),
+        F.lit(0).cast("bigint").alias("prev_n"),
+        F.slice(F.array_sort("_smallest"), 1, threshold).alias("smallest"),
+        F.lit(batch_id).cast("bigint").alias("last_batch"),
+    )
+    current = keyed_table.touched_current(spark, path, delta, KEYS, n_buckets, CELL_SCHEMA)
+    if current is None:
+        keyed_table.replace_touched(spark, path, fresh_rows, KEYS, n_buckets)
+        return
+    joined = current.join(delta, KEYS, "full")
+    is_new = F.col("last_batch").isNull()
+    keep = F.col("_n").isNull() | (F.col("last_batch") >= batch_id)
+    merged_smallest = F.slice(
+        F.array_sort(F.concat("smallest", F.coalesce("_smallest", F.array().cast("array<bigint>")))),
+        1,
+        threshold,
+    )
+    merged = joined.select(
+        *KEYS,
+        F.when(is_new, F.col("_n"))
+        .when(keep, F.col("n_comments"))
+        .otherwise(F.col("n_comments") + F.col("_n"))
+        .alias("n_comments"),
+        F.when(is_new, F.lit(0).cast("bigint"))
+        .when(keep, F.col("prev_n"))
+        .otherwise(F.col("n_comments"))
+        .alias("prev_n"),
+        F.when(is_new, F.slice(F.array_sort("_smallest"), 1, threshold))
+        .when(keep, F.col("smallest"))
+        .otherwise(merged_smallest)
+        .alias("smallest"),
+        F.when(keep & ~is_new, F.col("last_batch"))
+        .otherwise(F.lit(batch_id).cast("bigint"))
+        .alias("last_batch"),
+    )
+    keyed_table.replace_touched(spark, path, merged, KEYS, n_buckets)
 
 
 def start(
@@ -80,38 +101,31 @@ def start(
     n_buckets: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
-    rows = typed_comments(comment_stream(spark, source)).select(*KEYS, "retrieved_on")
-    cells = rows.groupBy(*KEYS).applyInPandasWithState(
-        _cell_updater(threshold),
-        OUTPUT_SCHEMA,
-        STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+    cells_path = f"{output}/cells"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(
-                batch.where("alert_now").select(*KEYS), f"{output}/alerts", batch_id
-            )
-            latest = batch.select(
-                *KEYS, "n_comments", "alert_retrieved_on", F.lit(batch_id).cast("bigint").alias("batch_id")
-            )
-            keyed_table.merge_newest(spark, f"{output}/cells", latest, KEYS, "batch_id", n_buckets)
-        finally:
-            batch.unpersist()
-
-    writer = cells.writeStream.outputMode("update").foreachBatch(sink)
+        rows = typed_comments(batch).select(*KEYS, "retrieved_on")
+        merge_cells(spark, cells_path, reduce_batch(rows, threshold), batch_id, threshold, n_buckets)
+        cells = keyed_table.read_keyed(spark, cells_path, CELL_SCHEMA)
+        alerts = cells.where(
+            (F.col("last_batch") == batch_id)
+            & (F.col("prev_n") < threshold)
+            & (F.col("n_comments") >= threshold)
+        ).select(*KEYS)
+        write_batch(alerts, f"{output}/alerts", batch_id)
+
+    writer = comment_stream(spark, source).writeStream.foreachBatch(sink)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+def read_alerts(spark: SparkSession, output: str, threshold: int = THRESHOLD) -> DataFrame:
     """Every alert raised, one row per alerted cell, with the cell's final values."""
-    alerts = spark.read.parquet(f"{output}/alerts").select(*KEYS)
-    cells = keyed_table.read_keyed(spark, f"{output}/cells").select(
-        *KEYS, "alert_retrieved_on", "n_comments"
+    alerts = spark.read.schema(
+        "subreddit_id string, subreddit string, date date"
+    ).parquet(f"{output}/alerts")
+    cells = keyed_table.read_keyed(spark, f"{output}/cells", CELL_SCHEMA).select(
+        *KEYS, F.col("smallest")[threshold - 1].alias("alert_retrieved_on"), "n_comments"
     )
     return alerts.join(cells, KEYS).select(*KEYS, "alert_retrieved_on", "n_comments")
