@@ -92,7 +92,10 @@ def rejected_lines(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def read_comment_json(spark: SparkSession, path: str) -> DataFrame:
     """Valid records of JSON-lines files (plain or compressed) under `path`."""
-    return valid_records(parse_comment_lines(spark.read.text(path).withColumnRenamed("value", "line")))
+    # Records end at line feeds only; a stray carriage return stays inside its line (and a
+    # trailing one is trimmed), as line-delimited JSON defines.
+    text = spark.read.option("lineSep", "\n").text(path)
+    return valid_records(parse_comment_lines(text.withColumnRenamed("value", "line")))
 
 
 def ingest_dump(dump: DataFrame, path: str) -> None:
