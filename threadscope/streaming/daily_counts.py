@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from threadscope.operators.activity import K
 from threadscope.sources import keyed_table
 from threadscope.sources.tables import typed_comments
-from threadscope.streaming.common import comment_stream
+from threadscope.streaming.common import comment_stream, state_partitions
 
 KEYS = [*K, "date"]
 
@@ -26,7 +26,9 @@ def start(
     checkpoint: str,
     n_buckets: int = 16,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
+    """Start the stream; `partitions` sets its state partitions (default: the session's)."""
     counts = (
         typed_comments(comment_stream(spark, source))
         .groupBy(*KEYS)
@@ -40,7 +42,8 @@ def start(
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:

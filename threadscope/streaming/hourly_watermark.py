@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadscope.functions.columns import hour_number_to_timestamp
 from threadscope.sources.tables import typed_comments
-from threadscope.streaming.common import comment_stream
+from threadscope.streaming.common import comment_stream, state_partitions
 
 
 def hourly_totals(comments: DataFrame, lateness: str = "3 hours") -> DataFrame:
@@ -39,7 +39,9 @@ def start(
     checkpoint: str,
     lateness: str = "3 hours",
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
+    """Start the stream; `partitions` sets its state partitions (default: the session's)."""
     writer = (
         hourly_totals(comment_stream(spark, source), lateness)
         .writeStream.outputMode("append")
@@ -48,7 +50,8 @@ def start(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
