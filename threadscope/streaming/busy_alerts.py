@@ -100,6 +100,7 @@ def start(
     threshold: int = THRESHOLD,
     n_buckets: int = 16,
     available_now: bool = True,
+    max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
     cells_path = f"{output}/cells"
 
@@ -114,7 +115,7 @@ def start(
         ).select(*KEYS)
         write_batch(alerts, f"{output}/alerts", batch_id)
 
-    writer = comment_stream(spark, source).writeStream.foreachBatch(sink)
+    writer = comment_stream(spark, source, max_files_per_batch).writeStream.foreachBatch(sink)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -26,11 +26,12 @@ def start(
     checkpoint: str,
     n_buckets: int = 16,
     available_now: bool = True,
+    max_files_per_batch: int | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the stream; `partitions` sets its state partitions (default: the session's)."""
     counts = (
-        typed_comments(comment_stream(spark, source))
+        typed_comments(comment_stream(spark, source, max_files_per_batch))
         .groupBy(*KEYS)
         .agg(F.count(F.lit(1)).alias("n_comments"))
     )

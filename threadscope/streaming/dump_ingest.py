@@ -26,14 +26,13 @@ def start(
     source: str,
     output: str,
     checkpoint: str,
-    max_files_per_batch: int = 1,
+    max_files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    lines = (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_batch)
-        .json(source)
-    )
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if max_files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    lines = reader.json(source)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_comment_lines(batch).persist()

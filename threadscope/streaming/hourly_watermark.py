@@ -39,11 +39,12 @@ def start(
     checkpoint: str,
     lateness: str = "3 hours",
     available_now: bool = True,
+    max_files_per_batch: int | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the stream; `partitions` sets its state partitions (default: the session's)."""
     writer = (
-        hourly_totals(comment_stream(spark, source), lateness)
+        hourly_totals(comment_stream(spark, source, max_files_per_batch), lateness)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", output)

@@ -22,13 +22,14 @@ def start(
     checkpoint: str,
     n_buckets: int = 16,
     available_now: bool = True,
+    max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         keyed_table.merge_newest(
             spark, output, latest_versions(batch), ["id"], "retrieved_on", n_buckets
         )
 
-    writer = comment_stream(spark, source).writeStream.foreachBatch(upsert)
+    writer = comment_stream(spark, source, max_files_per_batch).writeStream.foreachBatch(upsert)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
