@@ -128,8 +128,26 @@ def densified_signatures(sigs: DataFrame, n_bins: int) -> DataFrame:
     return filled.select("subreddit", F.transform(dense, lambda e: e["v"]).alias("values"))
 
 
+def rows_per_band_for(min_jaccard: float, n_bins: int, margin: float = 0.05) -> int:
+    """The longest band that still finds pairs at `min_jaccard + margin` with 99% chance.
+
+    A pair with similarity J shares a given band of r bins with probability about J**r, so
+    with n_bins / r bands it becomes a candidate with probability 1 - (1 - J**r)**(n/r).
+    Longer bands mean fewer false candidates; the default threshold of 0.1 gives r = 2.
+    """
+    target = min(1.0, min_jaccard + margin)
+    for r in range(8, 0, -1):
+        bands = n_bins // r
+        if bands and 1.0 - (1.0 - target**r) ** bands >= 0.99:
+            return r
+    return 1
+
+
 def approx_subreddit_similarity(
-    comments: DataFrame, min_jaccard: float = 0.1, n_bins: int = 512, rows_per_band: int = 2
+    comments: DataFrame,
+    min_jaccard: float = 0.1,
+    n_bins: int = 512,
+    rows_per_band: int | None = None,
 ) -> DataFrame:
     """Estimated Jaccard similarity of author sets for pairs of community names.
 
@@ -140,6 +158,8 @@ def approx_subreddit_similarity(
     tasks. Each candidate is scored on its plain one-permutation signature: bins with the
     same minimum over bins filled in either, which stays accurate for small communities.
     """
+    if rows_per_band is None:
+        rows_per_band = rows_per_band_for(min_jaccard, n_bins)
     sigs = minhash_signatures(comments, n_bins)
     dense = densified_signatures(sigs, n_bins)
     n_bands = n_bins // rows_per_band
