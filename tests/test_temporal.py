@@ -25,6 +25,7 @@ CASES = [
     (jobs.event_hour_response, events.EVENT_HOUR_RESPONSE_SQL),
     (jobs.event_peak_offset, events.EVENT_PEAK_OFFSET_SQL),
     (jobs.event_author_turnout, events.EVENT_AUTHOR_TURNOUT_SQL),
+    (jobs.event_effect_regression, events.EVENT_EFFECT_REGRESSION_SQL),
 ]
 
 

@@ -231,3 +231,18 @@ EVENT_HOUR_RESPONSE_SQL = with_typed(
     "around AS (SELECT h.*, CAST(o.range AS INTEGER) AS o FROM hourly h JOIN ev ON h.subreddit = ev.subreddit "
     "JOIN range(-6, 7) o ON h.hn = ev.eh + o.range)",
 )
+EVENT_EFFECT_REGRESSION_SQL = with_typed(
+    "SELECT subreddit_id, subreddit, sxy / sxx AS effect, my1 - (sxy / sxx) * mx1 AS intercept, "
+    "n_dates, n_event_days FROM ("
+    "SELECT subreddit_id, subreddit, sum((x - mx) * (y - my)) AS sxy, sum((x - mx) * (x - mx)) AS sxx, "
+    "count(DISTINCT wd) AS nwd, count(*) AS n_dates, CAST(sum(x) AS BIGINT) AS n_event_days, "
+    "max(CASE WHEN wd = 1 THEN my END) AS my1, max(CASE WHEN wd = 1 THEN mx END) AS mx1 FROM ("
+    "SELECT *, avg(y) OVER w AS my, avg(x) OVER w AS mx FROM ("
+    "SELECT daily.subreddit_id, daily.subreddit, CAST(daily.n AS DOUBLE) AS y, "
+    "CASE WHEN a.d IS NULL THEN 0.0 ELSE 1.0 END AS x, isodow(daily.d) AS wd FROM daily "
+    "LEFT JOIN (SELECT DISTINCT subreddit, ed + 1 AS d FROM ev) a "
+    "ON a.subreddit = daily.subreddit AND a.d = daily.d) "
+    "WINDOW w AS (PARTITION BY subreddit_id, subreddit, wd)) GROUP BY 1, 2) "
+    "WHERE nwd = 7 AND sxx > 1e-9",
+    *_EVENT_DAILY_CTES[:4],
+)
