@@ -187,3 +187,11 @@ def test_run_job_command_writes_parquet(spark, sf_tiny, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/out").count() > 0
     with pytest.raises(SystemExit):
         run_job.main(["no_such_job", sf_tiny, f"{scratch_dir}/other"])
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_ingest_matches_expected_sql(spark, request, folder):
+    from tests.helpers import assert_same_rows
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(jobs.ingest_comment_dump(spark, data_dir), data_dir, json_lines.INGEST_COMMENT_DUMP_SQL)

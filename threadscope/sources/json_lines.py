@@ -128,3 +128,39 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected lines of an ingested dump with their reasons."""
     return spark.read.parquet(path).where(F.col("outcome") == "quarantine").select("seq", "line", "reason")
+
+
+_WS = "' ' || chr(9) || chr(13) || chr(10)"
+
+
+def _integer_sql(field: str) -> str:
+    """DuckDB: the field as a 64-bit integer when it is a JSON integer or digit string."""
+    text = f"trim(json_extract_string(line, '$.{field}'), {_WS})"
+    return (
+        f"CASE WHEN json_type(line, '$.{field}') IN ('BIGINT', 'UBIGINT', 'VARCHAR') "
+        f"AND regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"
+    )
+
+
+# Expected valid records of the raw dump, as a DuckDB query over the `comment_dump` view.
+INGEST_COMMENT_DUMP_SQL = f"""
+WITH parsed AS (
+  SELECT seq, line,
+         json_valid(line) AND json_type(line) = 'OBJECT' AS is_object
+  FROM comment_dump),
+fields AS (
+  SELECT seq,
+         json_extract_string(line, '$.id') AS id,
+         json_extract_string(line, '$.subreddit_id') AS subreddit_id,
+         json_extract_string(line, '$.subreddit') AS subreddit,
+         json_extract_string(line, '$.author') AS author,
+         {_integer_sql('created_utc')} AS created_utc,
+         {_integer_sql('score')} AS score,
+         json_extract_string(line, '$.body') AS body,
+         {_integer_sql('retrieved_on')} AS retrieved_on
+  FROM parsed WHERE is_object)
+SELECT seq, id, subreddit_id, subreddit, author, created_utc, score, body, retrieved_on
+FROM fields
+WHERE subreddit_id IS NOT NULL AND subreddit IS NOT NULL
+  AND created_utc IS NOT NULL AND score IS NOT NULL
+"""
