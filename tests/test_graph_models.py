@@ -156,3 +156,11 @@ def test_profile_clusters(spark, sf_small):
         assert r.distance_from_site == pytest.approx(0.5 * (share - site).abs().sum(), abs=1e-9)
         assert r.peak_hour == int(np.argmax(share.to_numpy()))
     assert {r.cluster for r in rows} <= set(range(4))
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_components_match_expected_sql(spark, request, folder):
+    from tests.helpers import assert_same_rows
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(jobs.overlap_components(spark, data_dir), data_dir, graph.OVERLAP_COMPONENTS_SQL)

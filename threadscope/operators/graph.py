@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadscope.operators.overlap import SCORE_THRESHOLD, overlap_edges
+from threadscope.operators.sql_common import TYPED_COMMENTS_CTE
 from threadscope.session import shared_folder
 
 
@@ -178,3 +179,19 @@ def overlap_communities_clustering(
     labels = label_propagation(overlap_graph(typed, score_threshold, min_shared))
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "cluster").select("subreddit", "cluster", "cluster_size")
+
+
+# Expected components, as a DuckDB transitive closure over the score > 100 overlap pairs.
+OVERLAP_COMPONENTS_SQL = (
+    "WITH RECURSIVE "
+    + TYPED_COMMENTS_CTE.strip()
+    + """,
+m AS (SELECT DISTINCT author, subreddit FROM cb WHERE author IS NOT NULL AND s > 100),
+p AS (SELECT DISTINCT a.subreddit AS x, b.subreddit AS y FROM m a JOIN m b
+      ON a.author = b.author AND a.subreddit > b.subreddit),
+e AS (SELECT x AS u, y AS v FROM p UNION SELECT y, x FROM p),
+r(u, v) AS (SELECT u, v FROM e UNION SELECT r.u, e.v FROM r JOIN e ON r.v = e.u)
+SELECT u AS subreddit, min(v) AS component, count(DISTINCT v) AS component_size
+FROM r GROUP BY u
+"""
+)
