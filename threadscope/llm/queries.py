@@ -12,6 +12,7 @@ from threadscope.llm import (
     bpe,
     decontamination,
     exact_dedup,
+    ngram_join,
     sharding,
     token_files,
     toxicity,
@@ -101,3 +102,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of links of every document among those sharing its word 5-grams."""
+    return ngram_join.similar_documents(read(spark, folder, "documents"))

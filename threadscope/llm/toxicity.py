@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadscope.llm.common import materialise, once, small_groups, words
+from threadscope.llm.common import materialise, once, small_groups, without, words
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: What an ordinary word costs a segment, and the log-odds that a listed word must exceed.
@@ -200,3 +200,9 @@ def toxicity(docs: DataFrame, model: Model) -> DataFrame:
                 done += len(group)
 
     return docs.select(docs["doc_id"], docs["text"]).mapInArrow(judge, schema)
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`docs` without the documents predicted toxic, all columns unchanged."""
+    toxic = toxicity(docs, fit(docs, labels)).where("predicted = 1").select("doc_id")
+    return without(docs, materialise(toxic, "toxic-documents"))
