@@ -1,0 +1,50 @@
+"""Clean a corpus for training: drop toxic documents, exact and near copies and documents that
+hold benchmark passages, then encode what is left."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from threadscope.llm import bpe, decontamination, exact_dedup, ngram_join, toxicity
+from threadscope.llm.common import materialise
+from threadscope.llm.queries import read
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    return toxicity.drop_toxic(docs, read(spark, folder, "labels"))
+
+
+def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    return exact_dedup.drop_exact_duplicates(docs)
+
+
+def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    return ngram_join.drop_similar(docs)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    return decontamination.drop_contaminated(docs, read(spark, folder, "benchmark"))
+
+
+def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    return bpe.encode_and_decode(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("exact duplicates", drop_exact_duplicates),
+    ("similar documents", drop_similar),
+    ("benchmark contamination", drop_contaminated),
+    ("encoding", encode),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Doc_id, token ids and decoded text of every document that passes all stages. Each stage's
+    result is written to the shared folder and read again by the next."""
+    docs = read(spark, folder, "documents")
+    for name, stage in STAGES:
+        docs = materialise(stage(spark, docs, folder), name.replace(" ", "-"))
+    return docs
