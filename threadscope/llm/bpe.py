@@ -13,6 +13,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import pyarrow as pa
@@ -21,13 +22,11 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from threadscope.llm.common import small_groups
+from threadscope.llm.common import Remembered, text_groups
 
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[^{WHITE_SPACE}]+")
-#: Distinct pieces remembered by a Python worker before it starts afresh.
-_REMEMBERED = 300_000
 
 
 class ForcedBoundaryBpe:
@@ -48,11 +47,14 @@ class ForcedBoundaryBpe:
         }
         added = self.tokenizer.get_added_tokens_decoder()
         self.added = {token.content: number for number, token in added.items()}
+        self.tokens = {number: token for token, number in self.tokenizer.get_vocab().items()}
         self.split_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if added else None
-        self.known: dict[str, tuple[bytes, str]] = {}
+        self.known = Remembered(lambda pieces: map(self._piece, pieces))
 
     def _word(self, word: str) -> list[int]:
         """Ids of one pre-tokenized word: its fragments between certain cuts, in order."""
+        if self.joined.issuperset(pairwise(word)):
+            return [token.id for token in self.ending.tokenize(word)]
         cuts = [i + 1 for i, pair in enumerate(pairwise(word)) if pair not in self.joined]
         ids = []
         for start, end in pairwise([0, *cuts, len(word)]):
@@ -63,25 +65,30 @@ class ForcedBoundaryBpe:
     def _piece(self, piece: str) -> tuple[bytes, str]:
         ids: list[int] = []
         for part in self.split_added.split(piece) if self.split_added else [piece]:
-            if part in self.added:
+            if part.isascii() and part.isalpha():  # one word that normalising only lower-cases
+                ids += self._word(part.lower())
+            elif part in self.added:
                 ids.append(self.added[part])
             elif part:
                 plain = self.tokenizer.normalizer.normalize_str(part)
                 for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain):
                     ids += self._word(word)
-        return array("i", ids).tobytes(), " ".join(map(self.tokenizer.id_to_token, ids))
+        return array("i", ids).tobytes(), " ".join([self.tokens[i] for i in ids])
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """Ids as 32-bit integers, and the text that they decode to."""
-        pieces, known = _PIECE.findall(text), self.known
-        for piece in set(pieces).difference(known):
-            known[piece] = self._piece(piece)
+        pieces = _PIECE.findall(text)
+        known = self.known.results(set(pieces))
         found = [known[piece] for piece in pieces]
-        if len(known) > _REMEMBERED:
-            known.clear()
         return b"".join([ids for ids, _ in found]), " ".join([text for _, text in found if text])
 
 
+@lru_cache(maxsize=1)
+def encoder_for(spec: str) -> ForcedBoundaryBpe:
+    """The encoder of this Python worker; later tasks go on with the words it remembers."""
+    return ForcedBoundaryBpe(spec)
+
+
 def read_spec(path: str) -> str:
     """The tokenizer file's content, which travels to the executors with the job."""
     with open(path, encoding="utf-8") as file:
@@ -105,10 +112,9 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ForcedBoundaryBpe(spec)
+        encoder = encoder_for(spec)
         for batch in batches:
-            done = 0
-            for group in small_groups([text or "" for text in batch["text"].to_pylist()]):
+            for rows, group in text_groups(batch):
                 found = [encoder.encode(text) for text in group]
                 ends = [0]
                 for ids, _ in found:
@@ -118,12 +124,11 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 )
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch["doc_id"].slice(done, len(group)),
+                        rows["doc_id"],
                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values),
                         pa.array([text for _, text in found], pa.string()),
                     ],
                     schema.names,
                 )
-                done += len(group)
 
     return docs.select(docs["doc_id"], docs["text"]).mapInArrow(encode, schema)

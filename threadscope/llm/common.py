@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,16 +61,42 @@ def starts(blocks: DataFrame, part: str, order: str, size: str) -> DataFrame:
     )
 
 
-def small_groups(texts: list[str], max_chars: int = 1_000_000) -> Iterator[list[str]]:
-    """Cut a batch into runs of at most `max_chars` characters (one longer text stays alone),
-    which bounds the memory that splitting them into words takes."""
-    group: list[str] = []
-    size = 0
-    for text in texts:
-        if group and size + len(text) > max_chars:
-            yield group
-            group, size = [], 0
-        group.append(text)
-        size += len(text)
-    if group:
-        yield group
+def text_groups(
+    batch: pa.RecordBatch, max_chars: int = 500_000
+) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Cut a batch with a `text` column into runs of rows of at most `max_chars` characters (one
+    longer text stays alone) with their texts, null as empty. This bounds the memory that
+    splitting texts into words takes."""
+    for first in range(0, batch.num_rows, 256):
+        part = batch.slice(first, 256)
+        texts = [text or "" for text in part["text"].to_pylist()]
+        start, size = 0, 0
+        for i, text in enumerate(texts):
+            if i > start and size + len(text) > max_chars:
+                yield part.slice(start, i - start), texts[start:i]
+                start, size = i, 0
+            size += len(text)
+        yield part.slice(start), texts[start:]
+
+
+class Remembered:
+    """Results for words seen lately: at most `2 * size` plus those of one group of texts. Words
+    that go on being used survive when the older half is forgotten."""
+
+    def __init__(self, make: Callable[[list[str]], Iterable], size: int = 100_000):
+        self.make, self.size = make, size
+        self.recent, self.older = {}, {}
+
+    def results(self, words: set[str]) -> dict:
+        """A dictionary that holds the result of each of `words`."""
+        if len(self.recent) > self.size:
+            self.recent, self.older = {}, self.recent
+        recent, older = self.recent, self.older
+        unseen = []
+        for word in words.difference(recent):
+            if word in older:
+                recent[word] = older[word]
+            else:
+                unseen.append(word)
+        recent.update(zip(unseen, self.make(unseen)))
+        return recent

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.common import materialise, without
+from threadscope.llm.common import Remembered, materialise, without
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: 40 bands of 6 values miss a pair of similarity 0.8 with a probability of 5 in a million.
@@ -36,16 +36,18 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: str, size: int, known: dict[str, int]) -> np.ndarray:
+def _hash_words(words: list[str]) -> np.ndarray:
+    digests = b"".join([hashlib.blake2b(word.encode(), digest_size=8).digest() for word in words])
+    return np.frombuffer(digests, np.uint64)
+
+
+def shingles(text: str, size: int, known: Remembered) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's word n-grams; a shorter text is one n-gram."""
     words = _WORD.findall(text.lower())
     if not words:
         return np.empty(0, np.uint64)
-    for word in set(words).difference(known):
-        known[word] = int.from_bytes(hashlib.blake2b(word.encode(), digest_size=8).digest(), "little")
-    hashed = np.array([known[word] for word in words], np.uint64)
-    if len(known) > 300_000:
-        known.clear()
+    hashes = known.results(set(words))
+    hashed = np.array([hashes[word] for word in words], np.uint64)
     size = min(size, len(hashed))
     total = np.zeros(len(hashed) - size + 1, np.uint64)
     for k in range(size):
@@ -157,7 +159,7 @@ def similar_documents(
     no class. Rows that repeat a doc_id count as copies of it. Other columns are ignored."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
+        known = Remembered(_hash_words)
         for batch in batches:
             digests, bands = [], []
             for text in batch["text"]:
@@ -203,7 +205,7 @@ def similar_documents(
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         first, second = key[1].as_py(), key[2].as_py()
-        known: dict[str, int] = {}
+        known = Remembered(_hash_words)
         sets = [shingles(text.as_py() or "", size, known) for text in table["text"]]
         nodes, weights = table["node"].to_numpy(), table["weight"].to_numpy()
         block = table["block"].to_numpy()

@@ -12,6 +12,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from threadscope.llm.bpe import WHITE_SPACE, read_spec
-from threadscope.llm.common import materialise, small_groups, starts
+from threadscope.llm.common import Remembered, materialise, starts, text_groups
 
 #: magic, part, segment in the part, documents, documents without a doc_id (they come first),
 #: ids, bytes per id, low bits, bytes of low bits, bytes of high bits
@@ -32,7 +33,6 @@ MAGIC = b"TOKSEG01"
 SAMPLE = 256
 #: Texts may be cut where white space follows another character: tokens never span such a place.
 _PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-_REMEMBERED = 300_000
 
 
 class Encoder:
@@ -42,17 +42,22 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(self._encode_words)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch(words, add_special_tokens=False)
+        return [np.array(word.ids, self.dtype).tobytes() for word in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [_PIECE.findall(text) for text in texts]
-        new = list(set().union(*pieces).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, self.dtype).tobytes()
-        encoded = [b"".join([self.known[piece] for piece in text]) for text in pieces]
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        return encoded
+        known = self.known.results(set().union(*pieces))
+        return [b"".join([known[piece] for piece in text]) for text in pieces]
+
+
+@lru_cache(maxsize=1)
+def encoder_for(spec: str) -> Encoder:
+    """The encoder of this Python worker; later tasks go on with the words it remembers."""
+    return Encoder(spec)
 
 
 class Boundaries:
@@ -135,7 +140,7 @@ def write_token_files(
     spec = read_spec(tokenizer_path)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(spec)
+        encoder = encoder_for(spec)
         end = np.array([end_id], encoder.dtype).tobytes()
         part, number = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
@@ -147,10 +152,9 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["content"])
 
         for batch in batches:
-            known = iter(batch["doc_id"].to_pylist())
-            for group in small_groups([text or "" for text in batch["text"].to_pylist()]):
-                for found in encoder.encode(group):
-                    doc_ids.append(next(known))
+            for rows, group in text_groups(batch):
+                for doc_id, found in zip(rows["doc_id"].to_pylist(), encoder.encode(group)):
+                    doc_ids.append(doc_id)
                     ids.append(found + end)
                     size += len(ids[-1])
                     if size >= segment_bytes:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadscope.llm.common import materialise, once, small_groups, without, words
+from threadscope.llm.common import materialise, once, text_groups, without, words
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: What an ordinary word costs a segment, and the log-odds that a listed word must exceed.
@@ -137,13 +137,13 @@ def fit(
     model = Model({r.word: r.score - LEAST for r in scored.where(F.col("score") > LEAST).collect()})
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [model.passages(text or "") for text in batch["text"].to_pylist()]
+        for rows, group in (x for batch in batches for x in text_groups(batch)):
+            found = [model.passages(text) for text in group]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([n for n, _ in found], pa.int64()),
                     pa.array([[s for *_, s in x] for _, x in found], pa.list_(pa.float64())),
-                    batch["toxic"],
+                    rows["toxic"],
                 ],
                 ["n_words", "scores", "toxic"],
             )
@@ -181,13 +181,12 @@ def toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
-            for group in small_groups([text or "" for text in batch["text"].to_pylist()]):
+            for rows, group in text_groups(batch):
                 found = [model.passages(text) for text in group]
                 scores = [model.score(*x) for x in found]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch["doc_id"].slice(done, len(group)),
+                        rows["doc_id"],
                         pa.array(scores, pa.float64()),
                         pa.array([int(s >= 0.5) for s in scores], pa.int32()),
                         pa.array(
@@ -197,7 +196,6 @@ def toxicity(docs: DataFrame, model: Model) -> DataFrame:
                     ],
                     schema.names,
                 )
-                done += len(group)
 
     return docs.select(docs["doc_id"], docs["text"]).mapInArrow(judge, schema)
 
