@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,8 +32,11 @@ HEADER_BYTES = struct.calcsize(HEADER)
 MAGIC = b"TOKSEG01"
 #: One of so many set bits has its place stored for select.
 SAMPLE = 256
-#: Texts may be cut where white space follows another character: tokens never span such a place.
-_PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+#: Texts may be cut where white space follows another character, and where one of .,!? follows
+#: a letter or digit: no token spans such a place.
+_PIECE = re.compile(
+    f"[{WHITE_SPACE}]*(?:[^{WHITE_SPACE}.,!?]*[A-Za-z0-9](?=[.,!?])|[^{WHITE_SPACE}]+)|[{WHITE_SPACE}]+"
+)
 
 
 class Encoder:
@@ -45,8 +49,16 @@ class Encoder:
         self.known = Remembered(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(words, add_special_tokens=False)
-        return [np.array(word.ids, self.dtype).tobytes() for word in found]
+        model, code = self.tokenizer.model, "H" if self.dtype.itemsize == 2 else "I"
+        found = []
+        for word in words:
+            bare = word.removeprefix(" ")
+            if bare.isascii() and bare.isalpha():  # one pre-token, its space written as in the model
+                ids = [token.id for token in model.tokenize("Ġ" + bare if word != bare else bare)]
+            else:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            found.append(array(code, ids).tobytes())
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [_PIECE.findall(text) for text in texts]
