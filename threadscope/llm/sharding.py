@@ -38,18 +38,20 @@ def write_shards(
     total = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     buckets = max(1, math.ceil(total / shards / bucket_bytes))
     record = F.struct(*[docs[name] for name in docs.columns])
+    shard = shard_of(docs["doc_id"], shards, seed)
+    bucket = F.pmod(F.xxhash64(F.lit(seed + 1), docs["doc_id"]), F.lit(buckets))
     scattered = docs.select(
-        shard_of(docs["doc_id"], shards, seed).alias("shard"),
-        F.pmod(F.xxhash64(F.lit(seed + 1), docs["doc_id"]), F.lit(buckets)).cast("int").alias("bucket"),
+        (shard * buckets + bucket).cast("int").alias("bucket"),
         docs["doc_id"].alias("sort_id"),
         record.alias("record"),
-    ).repartitionById(shards * buckets, (F.col("shard") * buckets + F.col("bucket")).cast("int"))
+    ).repartitionById(shards * buckets, "bucket")
     # A bucket is gathered in doc_id order first, so that a rerun draws the same permutation.
-    gathered = scattered.groupBy("shard", "bucket").agg(
+    gathered = scattered.groupBy("bucket").agg(
         F.sort_array(F.collect_list(F.struct("sort_id", F.xxhash64("record").alias("tie"), "record"))).alias("records")
     )
+    in_shard = F.floor(F.col("bucket") / buckets).cast("int").alias("shard")
     gathered.select(
-        "shard", "bucket", F.posexplode(F.shuffle("records", F.lit(seed))).alias("place", "drawn")
+        in_shard, "bucket", F.posexplode(F.shuffle("records", F.lit(seed))).alias("place", "drawn")
     ).select("shard", "bucket", "place", "drawn.record").write.parquet(path)
 
 
