@@ -27,6 +27,16 @@ from threadscope.llm.common import Remembered, text_groups
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[^{WHITE_SPACE}]+")
+#: Words of these letters are one pre-token, and composed and lower-cased letter by letter.
+latin_word = re.compile("[A-Za-z\\xC0-\\xD6\\xD8-\\xF6\\xF8-\\xFF]+").fullmatch
+_PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+#: Byte-level vocabularies write a printable byte as itself and the others as U+0100 onwards.
+_AS_WRITTEN = {byte: 0x100 + i for i, byte in enumerate(sorted({*range(0x100)} - _PRINTED))}
+
+
+def as_written(word: str) -> str:
+    """A word's UTF-8 bytes in the letters of a byte-level vocabulary."""
+    return word if word.isascii() else word.encode().decode("latin-1").translate(_AS_WRITTEN)
 
 
 class ForcedBoundaryBpe:
@@ -65,8 +75,8 @@ class ForcedBoundaryBpe:
     def _piece(self, piece: str) -> tuple[bytes, str]:
         ids: list[int] = []
         for part in self.split_added.split(piece) if self.split_added else [piece]:
-            if part.isascii() and part.isalpha():  # one word that normalising only lower-cases
-                ids += self._word(part.lower())
+            if latin_word(part):
+                ids += self._word(as_written(part.lower()))
             elif part in self.added:
                 ids.append(self.added[part])
             elif part:

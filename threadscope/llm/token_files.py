@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from threadscope.llm.bpe import WHITE_SPACE, read_spec
+from threadscope.llm.bpe import WHITE_SPACE, as_written, latin_word, read_spec
 from threadscope.llm.common import Remembered, materialise, starts, text_groups
 
 #: magic, part, segment in the part, documents, documents without a doc_id (they come first),
@@ -53,8 +53,9 @@ class Encoder:
         found = []
         for word in words:
             bare = word.removeprefix(" ")
-            if bare.isascii() and bare.isalpha():  # one pre-token, its space written as in the model
-                ids = [token.id for token in model.tokenize("Ġ" + bare if word != bare else bare)]
+            if latin_word(bare):
+                written = as_written(bare)
+                ids = [token.id for token in model.tokenize(written if word == bare else "Ġ" + written)]
             else:
                 ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             found.append(array(code, ids).tobytes())
