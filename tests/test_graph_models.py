@@ -67,31 +67,18 @@ def test_pagerank_matches_dense_solution(spark, sf_small):
     assert sum(v[0] for v in got.values()) == pytest.approx(1.0, rel=1e-6)
 
 
-def test_clusters_match_plain_label_propagation(spark, sf_small):
-    from threadscope.operators.overlap import subreddit_overlap
-
-    pairs = [tuple(r) for r in subreddit_overlap(jobs._typed(spark, sf_small), None).collect()]
-    neighbours: dict[str, dict[str, int]] = {}
-    for n, a, b in pairs:
-        neighbours.setdefault(a, {})[b] = n
-        neighbours.setdefault(b, {})[a] = n
-    labels = {v: v for v in neighbours}
-    for _ in range(20):
-        votes = {}
-        for v, nbrs in neighbours.items():
-            tally: dict[str, int] = {}
-            for u, w in nbrs.items():
-                tally[labels[u]] = tally.get(labels[u], 0) + w
-            votes[v] = min(tally, key=lambda c: (-tally[c], c))
-        changed = votes != labels
-        labels = votes
-        if not changed:
-            break
-    got = {r.subreddit: (r.cluster, r.cluster_size) for r in jobs.overlap_communities_clustering(spark, sf_small).collect()}
-    sizes: dict[str, int] = {}
-    for c in labels.values():
-        sizes[c] = sizes.get(c, 0) + 1
-    assert got == {v: (c, sizes[c]) for v, c in labels.items()}
+def test_planted_clusters_are_found(spark):
+    from threadscope.operators.graph import overlap_communities_clustering
+
+    # Three groups of communities with authors of their own, and one author present everywhere.
+    rows = [("everywhere", f"{g}{i}", 500) for g in "abc" for i in range(8)]
+    rows += [(f"{g}-{n}", f"{g}{k}", 101) for g in "abc" for n in range(40) for k in range(8) if k != n % 8]
+    rows += [("bridge", "a1", 200), ("bridge", "b1", 200), (None, "a1", 200), ("quiet", "a1", 100), ("quiet", "c1", 100)]
+    typed = spark.createDataFrame(rows, "author string, subreddit string, score long")
+    got = {r.subreddit: (r.cluster, r.cluster_size) for r in overlap_communities_clustering(typed).collect()}
+    groups = {g: {got[f"{g}{i}"] for i in range(8)} for g in "abc"}
+    assert all(len(found) == 1 for found in groups.values())
+    assert len(set.union(*groups.values())) == 3 and {size for _, size in got.values()} == {8}
 
 
 def test_forecast_matches_level_times_weekday_factor(spark, sf_small):

@@ -195,3 +195,12 @@ def test_ingest_matches_expected_sql(spark, request, folder):
 
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(jobs.ingest_comment_dump(spark, data_dir), data_dir, json_lines.INGEST_COMMENT_DUMP_SQL)
+
+
+def test_lines_must_hold_exactly_one_object(spark):
+    from threadscope.sources.json_lines import parse_comment_lines
+
+    one = '{"id":"a","subreddit_id":"t5_1","subreddit":"s","created_utc":"5","score":1}'
+    lines = [one, f" {one}\t", one + one, f"{one},{one}", f"{one} junk }}", f"[{one}]"]
+    parsed = parse_comment_lines(spark.createDataFrame(list(enumerate(lines)), "seq long, line string"))
+    assert {r.seq for r in parsed.where("reason is null").collect()} == {0, 1}

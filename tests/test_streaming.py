@@ -160,3 +160,19 @@ def test_batch_reduction_limits_rows_per_cell_before_the_shuffle(spark, sf_small
     )
     (cell,) = busy_alerts.reduce_batch(cell_rows, 5).collect()
     assert cell._n == 100 and sorted(cell._smallest) == [0, 1, 2, 3, 4]
+
+
+def test_files_with_old_times_are_ingested(spark, scratch_dir):
+    import os
+    import time
+
+    from threadscope.streaming import dump_ingest
+
+    os.makedirs(f"{scratch_dir}/in")
+    for seq, days in ((1, 0), (2, 30)):
+        path = f"{scratch_dir}/in/{seq}.json"
+        with open(path, "w") as file:
+            file.write(f'{{"seq": {seq}, "line": "{{\\"subreddit_id\\":\\"t5_1\\",\\"subreddit\\":\\"s\\",\\"created_utc\\":5,\\"score\\":1}}"}}\n')
+        os.utime(path, (time.time() - days * 86_400,) * 2)
+        dump_ingest.start(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    assert {r.seq for r in dump_ingest.read_records(spark, f"{scratch_dir}/out").collect()} == {1, 2}

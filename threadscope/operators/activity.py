@@ -168,11 +168,11 @@ def _chosen(typed: DataFrame, names: DataFrame | Sequence[str]) -> DataFrame:
     """Rows whose community name is one of `names` (exact, case-sensitive).
 
     A list becomes an IN filter pushed into the scan. A frame of names (such as the
-    schedule's communities, a few hundred rows at most) is broadcast to a semi-join.
+    schedule's communities) is a semi-join, broadcast where Spark finds it small.
     """
     if isinstance(names, DataFrame):
         wanted = names.select("subreddit").where(F.col("subreddit").isNotNull()).distinct()
-        return typed.join(F.broadcast(wanted), "subreddit", "left_semi")
+        return typed.join(wanted, "subreddit", "left_semi")
     return typed.where(F.col("subreddit").isin(list(names)))
 
 

@@ -1,8 +1,8 @@
 """How activity moves around known events (episode airings, premieres).
 
 Events are the distinct (subreddit, event_utc) rows of a schedule, matched to communities
-by exact name. The schedule is a small catalog (a few hundred rows at most) and is
-broadcast; each event is expanded to its offsets (days or hours around it) so the join to
+by exact name. The schedule is a small catalog, which Spark
+broadcasts by its size; each event is expanded to its offsets (days or hours around it) so the join to
 the zero-filled activity series is a plain equi-join on (name, date) or (name, hour).
 """
 
@@ -15,6 +15,7 @@ from threadscope.functions.columns import iso_weekday, utc_date, utc_hour_number
 from threadscope.operators.activity import K
 from threadscope.operators.sql_common import with_typed
 from threadscope.operators.temporal import daily_activity_filled, hourly_numbers_filled
+from threadscope.session import settled
 
 
 def distinct_events(schedule: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def _event_days(schedule: DataFrame, radius: int) -> DataFrame:
 def event_day_response(typed: DataFrame, schedule: DataFrame, radius: int = 3) -> DataFrame:
     """Mean daily comments at each day offset around events, against the community's mean."""
     daily = daily_activity_filled(typed, schedule)
-    around = daily.join(F.broadcast(_event_days(schedule, radius)), ["subreddit", "date"])
+    around = daily.join(_event_days(schedule, radius), ["subreddit", "date"])
     per_offset = around.groupBy(*K, "day_offset").agg(
         F.count(F.lit(1)).alias("n_events"), F.avg("n_comments").alias("mean_comments")
     )
@@ -55,17 +56,17 @@ def event_author_turnout(typed: DataFrame, schedule: DataFrame, radius: int = 3)
     The author-level companion of `event_day_response`: it separates a burst of comments
     by the regulars from a burst of people who only show up for the event.
     """
-    lo = typed.select(F.min("date")).scalar()
-    hi = typed.select(F.max("date")).scalar()
-    chosen = typed.join(
-        F.broadcast(schedule.select("subreddit").distinct()), "subreddit", "left_semi"
+    span = settled(typed.agg(F.min("date").alias("lo"), F.max("date").alias("hi")))
+    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
+    chosen = typed.join(schedule.select("subreddit").distinct(), "subreddit", "left_semi")
+    authors = settled(
+        chosen.groupBy(*K, "date").agg(F.count_distinct("author").alias("n_authors"))
     )
-    authors = chosen.groupBy(*K, "date").agg(F.count_distinct("author").alias("n_authors"))
     zeros = authors.select(*K).distinct().select(
         *K, F.explode(F.sequence(lo, hi)).alias("date"), F.lit(0).cast("bigint").alias("n_authors")
     )
     daily = authors.unionByName(zeros).groupBy(*K, "date").agg(F.sum("n_authors").alias("n_authors"))
-    around = daily.join(F.broadcast(_event_days(schedule, radius)), ["subreddit", "date"])
+    around = daily.join(_event_days(schedule, radius), ["subreddit", "date"])
     per_offset = around.groupBy(*K, "day_offset").agg(
         F.count(F.lit(1)).alias("n_events"), F.avg("n_authors").alias("mean_authors")
     )
@@ -92,7 +93,7 @@ def event_hour_response(typed: DataFrame, schedule: DataFrame, radius: int = 6)
         utc_hour_number("event_utc").alias("_event_hour"),
     )
     events = events.withColumn("hour_number", F.col("_event_hour") + F.col("hour_offset"))
-    around = hourly.join(F.broadcast(events), ["subreddit", "hour_number"]).join(
+    around = hourly.join(events, ["subreddit", "hour_number"]).join(
         by_hod, [*K, "hod"]
     )
     return around.groupBy(*K, "hour_offset").agg(
@@ -111,7 +112,7 @@ def event_hour_response(typed: DataFrame, schedule: DataFrame, radius: int = 6)
 def event_peak_offset(typed: DataFrame, schedule: DataFrame, radius: int = 3) -> DataFrame:
     """For each event, the day offset of its community's busiest date within `radius`."""
     daily = daily_activity_filled(typed, schedule)
-    around = daily.join(F.broadcast(_event_days(schedule, radius)), ["subreddit", "date"])
+    around = daily.join(_event_days(schedule, radius), ["subreddit", "date"])
     # Smallest (-count, offset): the greatest count, then the earliest offset.
     peak = F.min(F.struct((-F.col("n_comments")).alias("k"), F.col("day_offset").alias("o")))
     return around.groupBy(*K, "event_utc").agg(
@@ -139,7 +140,7 @@ def event_effect_regression(typed: DataFrame, schedule: DataFrame) -> DataFrame:
     day_after = distinct_events(schedule).select(
         "subreddit", F.date_add(utc_date("event_utc"), 1).alias("date"), F.lit(1).alias("_flag")
     ).distinct()
-    rows = daily.join(F.broadcast(day_after), ["subreddit", "date"], "left").select(
+    rows = daily.join(day_after, ["subreddit", "date"], "left").select(
         *K,
         "date",
         F.col("n_comments").cast("double").alias("y"),

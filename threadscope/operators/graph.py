@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.operators.overlap import SCORE_THRESHOLD, overlap_edges
+from threadscope.operators.overlap import SCORE_THRESHOLD, memberships, overlap_edges, pair_counts
 from threadscope.operators.sql_common import TYPED_COMMENTS_CTE
-from threadscope.session import shared_folder
+from threadscope.session import settled, shared_folder
 
 
 def overlap_graph(
@@ -27,7 +27,7 @@ def overlap_graph(
     return overlap_edges(typed, score_threshold).where(F.col("weight") >= min_shared)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(subreddit, component): each node labelled with the smallest name reachable.
 
     Min-label propagation with pointer jumping: a node takes the smallest label among
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         .withColumn("component", F.col("subreddit"))
         .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = edges.join(
             labels.withColumnRenamed("subreddit", "src"), "src"
         ).select(F.col("dst").alias("subreddit"), "component")
@@ -63,8 +63,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def overlap_components(
@@ -88,9 +87,9 @@ def weighted_pagerank(
     The graph is undirected and every node has an edge, so every node receives flow each
     round and no rank mass dangles. Every `check_every` rounds the ranks are checkpointed
     and the loop stops once no rank moved by more than `tolerance` of its value over the
-    last round; the remaining error is then below about 6 * `tolerance` relative.
+    last round (an error is raised if `max_rounds` do not suffice); the remaining error is then below about 6 * `tolerance` relative.
     """
-    shared_folder(edges.sparkSession)
+    edges = settled(edges)
     out_weight = edges.groupBy("src").agg(
         F.sum("weight").alias("_w_out"), F.count(F.lit(1)).alias("degree")
     )
@@ -125,8 +124,8 @@ def weighted_pagerank(
             .first()[0]
         )
         if delta is not None and delta < tolerance:
-            break
-    return ranks.join(nodes, "subreddit").select("subreddit", "rank", "degree")
+            return ranks.join(nodes, "subreddit").select("subreddit", "rank", "degree")
+    raise RuntimeError(f"ranks still change after {max_rounds} rounds")
 
 
 def overlap_pagerank(
@@ -136,47 +135,55 @@ def overlap_pagerank(
     return weighted_pagerank(overlap_graph(typed, score_threshold), damping)
 
 
-def label_propagation(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
+def label_propagation(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
     """(subreddit, cluster) by weighted label propagation.
 
-    Each round every node adopts the label carrying the greatest total edge weight among
-    its neighbours, the smallest label on ties, until no label changes.
+    A node prefers the label with the greatest total edge weight among its neighbours, and its
+    own where that is as good. Each round a changing half of the nodes adopts what it prefers
+    (all at once, neighbours could swap labels for ever), until every node has it. An error is
+    raised if `max_rounds` do not suffice.
     """
-    shared_folder(edges.sparkSession)
-    edges = edges.select("src", "dst", "weight").checkpoint(eager=True)
-    labels = (
-        edges.select(F.col("src").alias("subreddit"))
-        .distinct()
-        .withColumn("cluster", F.col("subreddit"))
-        .checkpoint(eager=True)
+    edges = settled(edges.select("src", "dst", "weight"))
+    labels = settled(
+        edges.select(F.col("src").alias("subreddit")).distinct().withColumn("cluster", F.col("subreddit"))
     )
-    for _ in range(max_rounds):
+    for i in range(max_rounds):
         votes = (
             edges.join(labels.withColumnRenamed("subreddit", "src"), "src")
             .groupBy(F.col("dst").alias("subreddit"), "cluster")
-            .agg(F.sum("weight").alias("_w"))
+            .agg(F.round(F.sum("weight"), 9).alias("_w"))
         )
-        best = F.min(F.struct((-F.col("_w")).alias("k"), F.col("cluster").alias("c")))
-        updated = votes.groupBy("subreddit").agg(best.alias("_b")).select(
-            "subreddit", F.col("_b.c").alias("cluster")
-        ).checkpoint(eager=True)
-        changed = (
-            updated.join(labels.withColumnRenamed("cluster", "_old"), "subreddit")
-            .where(F.col("cluster") != F.col("_old"))
-            .limit(1)
-            .count()
+        current = labels.withColumnRenamed("cluster", "_old")
+        rank = F.struct(-F.col("_w"), F.col("cluster") != F.col("_old"), F.col("cluster").alias("c"))
+        preferred = votes.join(current, "subreddit").groupBy("subreddit", "_old").agg(F.min(rank).alias("_b"))
+        moves = F.pmod(F.xxhash64("subreddit", F.lit(i)), F.lit(2)) == 0
+        updated = settled(
+            preferred.select(
+                "subreddit",
+                F.when(moves, F.col("_b.c")).otherwise(F.col("_old")).alias("cluster"),
+                (F.col("_b.c") != F.col("_old")).alias("_wants"),
+            )
         )
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+        labels = updated.drop("_wants")
+        if updated.where("_wants").isEmpty():
+            return labels
+    raise RuntimeError(f"clusters still change after {max_rounds} rounds")
 
 
 def overlap_communities_clustering(
-    typed: DataFrame, score_threshold: int | None = None, min_shared: int = 1
+    typed: DataFrame, score_threshold: int | None = SCORE_THRESHOLD
 ) -> DataFrame:
-    """Clusters of communities sharing many authors, with cluster sizes."""
-    labels = label_propagation(overlap_graph(typed, score_threshold, min_shared))
+    """Clusters of communities sharing many high-scoring authors, with cluster sizes.
+
+    An author counts less for each pair the more communities they write in, so a placeholder
+    account or a bot present everywhere does not tie all communities into one cluster.
+    """
+    pairs = settled(
+        pair_counts(memberships(typed, score_threshold), "author", "subreddit", shares=True)
+    )
+    forth = pairs.select(F.col("subreddit_a").alias("src"), F.col("subreddit_b").alias("dst"), F.col("n").alias("weight"))
+    back = forth.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
+    labels = label_propagation(forth.union(back))
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "cluster").select("subreddit", "cluster", "cluster_size")
 

@@ -40,10 +40,13 @@ def memberships(typed: DataFrame, score_threshold: int | None = SCORE_THRESHOLD)
 
 
 def pair_counts(
-    members: DataFrame, key: str, item: str, block_size: int = BLOCK_SIZE
+    members: DataFrame, key: str, item: str, block_size: int = BLOCK_SIZE, shares: bool = False
 ) -> DataFrame:
     """Count keys shared by each pair of items: (subreddit_a > subreddit_b, n).
 
+    With `shares`, a key of k items counts 1 / (k - 1) for each of its pairs instead of 1, so
+    each of its items gives away one key in all, however wide the key is.
+
     `members` must hold distinct (key, item) rows. Pairs are oriented with the greater
     item first (binary, i.e. code-point order), so self-pairs and mirror images never
     appear.
@@ -57,6 +60,7 @@ def pair_counts(
         key,
         F.col(item).alias("subreddit_a"),
         F.pmod(F.xxhash64(item), F.col("_slices")).cast("int").alias("_slice"),
+        *([(1 / (F.col("_width") - 1)).alias("_share")] if shares else []),
     )
     right = sized.select(
         key,
@@ -64,7 +68,8 @@ def pair_counts(
         F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
     )
     joined = left.join(right, [key, "_slice"]).where(F.col("subreddit_a") > F.col("subreddit_b"))
-    return joined.groupBy("subreddit_a", "subreddit_b").agg(F.count(F.lit(1)).alias("n"))
+    counted = F.sum("_share") if shares else F.count(F.lit(1))
+    return joined.groupBy("subreddit_a", "subreddit_b").agg(counted.alias("n"))
 
 
 def new_pair_counts(

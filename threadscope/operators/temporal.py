@@ -26,6 +26,7 @@ from threadscope.functions.columns import (
 )
 from threadscope.operators.activity import K, _chosen, total_by_date
 from threadscope.operators.sql_common import with_typed
+from threadscope.session import settled
 
 
 
@@ -34,13 +35,14 @@ def _zero() -> Column:
 
 
 def _span(typed: DataFrame, column: Column) -> tuple[Column, Column]:
-    """Earliest and latest value over all comments, as scalar subqueries."""
+    """Earliest and latest value of a column, as scalar subqueries."""
     bounds = typed.select(column.alias("v"))
     return bounds.select(F.min("v")).scalar(), bounds.select(F.max("v")).scalar()
 
 
 def daily_counts(typed: DataFrame) -> DataFrame:
-    return typed.groupBy(*K, "date").agg(F.count(F.lit(1)).alias("n_comments"))
+    """Comments per community and date, read from the archive once and then kept."""
+    return settled(typed.groupBy(*K, "date").agg(F.count(F.lit(1)).alias("n_comments")))
 
 
 def daily_activity_filled(
@@ -51,9 +53,10 @@ def daily_activity_filled(
     With `names`, only communities with those names are filled, but the span is still
     that of all comments.
     """
-    lo, hi = _span(typed, F.col("date"))
-    rows = typed if names is None else _chosen(typed, names)
-    counts = daily_counts(rows)
+    counts = daily_counts(typed)
+    lo, hi = _span(counts, F.col("date"))
+    if names is not None:
+        counts = _chosen(counts, names)
     zeros = (
         counts.select(*K)
         .distinct()
@@ -80,11 +83,12 @@ def hourly_numbers_filled(
 ) -> DataFrame:
     """As `hourly_activity_filled`, keyed by hours since the epoch (`hour_number`)."""
     hour_number = utc_hour_number("created_utc")
-    lo, hi = _span(typed, hour_number)
-    rows = typed if names is None else _chosen(typed, names)
-    counts = rows.groupBy(*K, hour_number.alias("hour_number")).agg(
-        F.count(F.lit(1)).alias("n_comments")
+    counts = settled(
+        typed.groupBy(*K, hour_number.alias("hour_number")).agg(F.count(F.lit(1)).alias("n_comments"))
     )
+    lo, hi = _span(counts, F.col("hour_number"))
+    if names is not None:
+        counts = _chosen(counts, names)
     zeros = (
         counts.select(*K)
         .distinct()
@@ -146,10 +150,10 @@ def activity_anomalies(typed: DataFrame, k: float = 3.0) -> DataFrame:
 def week_over_week_growth(typed: DataFrame) -> DataFrame:
     """Comments per Monday-to-Sunday week per community, zero-filled, with weekly growth."""
     week = week_start("date")
-    lo, hi = _span(typed, week)
-    counts = typed.groupBy(*K, week.alias("week_start")).agg(
-        F.count(F.lit(1)).alias("n_comments")
+    counts = settled(
+        typed.groupBy(*K, week.alias("week_start")).agg(F.count(F.lit(1)).alias("n_comments"))
     )
+    lo, hi = _span(counts, F.col("week_start"))
     weeks = F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))
     zeros = counts.select(*K).distinct().select(
         *K, F.explode(weeks).alias("week_start"), _zero().alias("n_comments")
@@ -239,12 +243,13 @@ def hour_bands(typed: DataFrame, width: int = 11) -> DataFrame:
 
 def hour_of_week_profile(typed: DataFrame) -> DataFrame:
     """Comments per ISO weekday and hour of day, with the mean per occurrence of the weekday."""
-    counts = typed.groupBy(iso_weekday("date").alias("iso_weekday"), "hour").agg(
-        F.count(F.lit(1)).alias("n_comments")
+    dated = settled(typed.groupBy("date", "hour").agg(F.count(F.lit(1)).alias("n_comments")))
+    counts = dated.groupBy(iso_weekday("date").alias("iso_weekday"), "hour").agg(
+        F.sum("n_comments").alias("n_comments")
     )
-    lo, hi = _span(typed, F.col("date"))
+    lo, hi = _span(dated, F.col("date"))
     days = (
-        typed.agg(F.count(F.lit(1)).alias("_"))
+        dated.agg(F.count(F.lit(1)).alias("_"))
         .select(F.explode(F.sequence(lo, hi)).alias("date"))
         .groupBy(iso_weekday("date").alias("iso_weekday"))
         .agg(F.count(F.lit(1)).alias("n_dates"))
@@ -265,27 +270,27 @@ def hour_of_week_profile(typed: DataFrame) -> DataFrame:
 
 def hourly_share_vs_rest(typed: DataFrame, names: DataFrame | Sequence[str]) -> DataFrame:
     """A chosen community's hourly share of its comments beside the same share for all others."""
-    chosen = _chosen(typed, names)
-    counts = chosen.groupBy(*K, "hour").agg(F.count(F.lit(1)).alias("n_comments"))
+    every = settled(typed.groupBy(*K, "hour").agg(F.count(F.lit(1)).alias("n_comments")))
+    counts = _chosen(every, names)
     zeros = counts.select(*K).distinct().select(
         *K, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"), _zero().alias("n_comments")
     )
     filled = counts.unionByName(zeros).groupBy(*K, "hour").agg(
         F.sum("n_comments").alias("n_comments")
     )
-    totals = hour_totals_filled(typed).select("hour", F.col("n_comments").alias("_hour_all"))
-    everything = typed.select(F.count(F.lit(1))).scalar()
+    totals = every.groupBy("hour").agg(F.sum("n_comments").alias("_hour_all"))
+    everything = every.select(F.sum("n_comments")).scalar()
     own_total = F.sum("n_comments").over(Window.partitionBy(*K))
     rest = everything - own_total
-    # `totals` has exactly 24 rows.
+    # `totals` has at most 24 rows.
     return (
-        filled.join(F.broadcast(totals), "hour")
+        filled.join(totals, "hour", "left")
         .select(
             *K,
             "hour",
             "n_comments",
             (F.col("n_comments") / own_total).alias("share"),
-            F.when(rest != 0, (F.col("_hour_all") - F.col("n_comments")) / rest).alias(
+            F.when(rest != 0, (F.coalesce("_hour_all", _zero()) - F.col("n_comments")) / rest).alias(
                 "rest_share"
             ),
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +34,12 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/threadscope/{name}-{uuid.uuid4().hex}"
 
 
+def settled(frame: DataFrame) -> DataFrame:
+    """`frame` computed once and kept in the shared folder, for plans that use it repeatedly."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint(eager=True)
+
+
 def cli_session(app_name: str) -> SparkSession:
     """Session for command-line jobs; the master and resources come from spark-submit."""
     return (

@@ -49,6 +49,8 @@ def _rejection(rec: Column, line: Column) -> Column:
         | ~trimmed(line).endswith("}")
         | rec.isNull()
         | rec[_CORRUPT].isNotNull()
+        # The parser stops behind the first object; as an array the line must have one element.
+        | ~F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1, F.lit(False))
     )
     reason = F.lit(None).cast("string")
     checks = []

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from threadscope.sources.json_lines import RECORD_COLUMNS, parse_comment_lines, rejected_lines, valid_records
-from threadscope.streaming.common import write_batch
+from threadscope.streaming.common import MAX_FILE_AGE, write_batch
 
 LINE_SCHEMA = T.StructType(
     [T.StructField("seq", T.LongType()), T.StructField("line", T.StringType())]
@@ -29,7 +29,7 @@ def start(
     max_files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     lines = reader.json(source)
