@@ -80,17 +80,3 @@ def test_new_pair_counts_add_up_to_the_whole(spark):
     total = old_pairs.unionByName(gained).groupBy("subreddit_a", "subreddit_b").sum("n")
     direct = overlap.pair_counts(everything, "author", "subreddit")
     assert sorted(map(tuple, total.collect())) == sorted(map(tuple, direct.collect()))
-
-
-def test_merge_add_is_exactly_once_per_batch(spark, scratch_dir):
-    from threadscope.sources import keyed_table
-
-    path = f"{scratch_dir}/sums"
-    # Made-up deltas for two batches; the second batch is applied twice as on a replay.
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
-    second = spark.createDataFrame([("b", 5), ("c", 7)], "k string, n long")
-    keyed_table.merge_add(spark, path, first, ["k"], ["n"], 0, 4)
-    keyed_table.merge_add(spark, path, second, ["k"], ["n"], 1, 4)
-    keyed_table.merge_add(spark, path, second, ["k"], ["n"], 1, 4)
-    got = sorted((r.k, r.n) for r in keyed_table.read_keyed(spark, path).collect())
-    assert got == [("a", 1), ("b", 7), ("c", 7)]

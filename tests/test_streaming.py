@@ -138,11 +138,12 @@ def test_busy_cells_merge_is_exactly_once_on_replay(spark, scratch_dir):
     # Made-up fetch times for one cell arriving in two batches; the second is replayed.
     rows1 = spark.createDataFrame([("t5_a", "a", dt.date(2015, 3, 1), t) for t in (50, 40)], "subreddit_id string, subreddit string, date date, retrieved_on long")
     rows2 = spark.createDataFrame([("t5_a", "a", dt.date(2015, 3, 1), t) for t in (10, 60)], "subreddit_id string, subreddit string, date date, retrieved_on long")
-    busy_alerts.merge_cells(spark, path, busy_alerts.reduce_batch(rows1, 3), 0, 3, 4)
-    busy_alerts.merge_cells(spark, path, busy_alerts.reduce_batch(rows2, 3), 1, 3, 4)
-    once = busy_alerts.keyed_table.read_keyed(spark, path, busy_alerts.CELL_SCHEMA).collect()
-    busy_alerts.merge_cells(spark, path, busy_alerts.reduce_batch(rows2, 3), 1, 3, 4)
-    twice = busy_alerts.keyed_table.read_keyed(spark, path, busy_alerts.CELL_SCHEMA).collect()
+    cells = busy_alerts.cell_table(spark, path)
+    busy_alerts.merge_cells(cells, busy_alerts.reduce_batch(rows1, 3), 0, 3)
+    busy_alerts.merge_cells(cells, busy_alerts.reduce_batch(rows2, 3), 1, 3)
+    once = cells.rows().collect()
+    busy_alerts.merge_cells(cells, busy_alerts.reduce_batch(rows2, 3), 1, 3)
+    twice = cells.rows().collect()
     assert once == twice
     (cell,) = twice
     assert (cell.n_comments, cell.prev_n, list(cell.smallest), cell.last_batch) == (4, 2, [10, 40, 50], 1)

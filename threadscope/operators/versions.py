@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.functions.columns import parse_int64, utc_date
-from threadscope.sources import keyed_table
+from threadscope.sources.keyed_table import KeyedTable
 
 VERSION_COLUMNS = (
     "id",
@@ -35,7 +35,10 @@ STATE_COLUMNS = (
     "retrieved_on",
     "n_updates",
 )
-N_BUCKETS = 16
+STATE_SCHEMA = (
+    "id string, subreddit_id string, subreddit string, author string, created_utc bigint, "
+    "score bigint, body string, edited bigint, retrieved_on bigint, n_updates int"
+)
 
 
 def latest_versions(comments: DataFrame, columns=VERSION_COLUMNS) -> DataFrame:
@@ -74,20 +77,22 @@ def base_state(comments: DataFrame) -> DataFrame:
     )
 
 
-def create_state_table(comments: DataFrame, path: str, n_buckets: int = N_BUCKETS) -> None:
-    keyed_table.write_keyed(base_state(comments), path, "id", n_buckets)
+def state_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, STATE_SCHEMA, ("id",))
+
+
+def create_state_table(comments: DataFrame, path: str) -> None:
+    state_table(comments.sparkSession, path).write(base_state(comments), 0)
 
 
-def merge_rescans(
-    spark: SparkSession, path: str, rescans: DataFrame, n_buckets: int = N_BUCKETS
-) -> None:
-    """Merge a rescan feed into the state table at `path`, updating rows in place.
+def merge_rescans(spark: SparkSession, path: str, rescans: DataFrame) -> None:
+    """Merge a rescan feed into the state table at `path`.
 
     An update applies when it was fetched after the row's current state. The score comes
     from the latest applied update; author, body and edited from the latest applied update
     that reports them. Exact repeats count once, ids the table lacks are ignored, and
     running the same feed again changes nothing (nothing is newer than the state anymore).
-    Only the buckets holding updated ids are rewritten.
+    Only the updated rows are written.
 
     The newest value of each field is found per id over the whole feed first (a partial
     aggregate, so one comment re-fetched a billion times costs one row per task); it
@@ -107,11 +112,12 @@ def merge_rescans(
         newest("body").alias("_body"),
         newest("edited").alias("_edited"),
     )
-    state = keyed_table.touched_rows(spark, path, feed.select("id"), "id", n_buckets)
+    table = state_table(spark, path)
+    batch_id = table.next_batch()
     applied = (
         feed.select("id", "retrieved_on")
         .distinct()
-        .join(state.select("id", F.col("retrieved_on").alias("_base")), "id")
+        .join(table.rows(batch_id, ["retrieved_on"]).withColumnRenamed("retrieved_on", "_base"), "id")
         .where(ret > F.col("_base"))
         .groupBy("id")
         .agg(F.count(F.lit(1)).cast("int").alias("_n"))
@@ -121,7 +127,7 @@ def merge_rescans(
     def take(field: str, current: str):
         return F.when(F.col(field)["at"] > base, F.col(field)["v"]).otherwise(F.col(current))
 
-    merged = state.join(winners, "id", "left").join(applied, "id", "left").select(
+    changed = table.rows(batch_id).join(winners, "id").join(applied, "id").select(
         "id",
         "subreddit_id",
         "subreddit",
@@ -131,14 +137,13 @@ def merge_rescans(
         take("_body", "body").alias("body"),
         take("_edited", "edited").alias("edited"),
         F.when(F.col("_score")["at"] > base, F.col("_score")["at"]).otherwise(base).alias("retrieved_on"),
-        (F.col("n_updates") + F.coalesce("_n", F.lit(0))).cast("int").alias("n_updates"),
-        keyed_table.BUCKET,
+        (F.col("n_updates") + F.col("_n")).alias("n_updates"),
     )
-    keyed_table.replace_buckets(merged, path, n_buckets, "id")
+    table.write(changed, batch_id)
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
-    return keyed_table.read_keyed(spark, path).select(*STATE_COLUMNS)
+    return state_table(spark, path).rows().select(*STATE_COLUMNS)
 
 
 PARTITIONED_COLUMNS = (

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadscope.operators.activity import K
-from threadscope.sources import keyed_table
+from threadscope.sources.keyed_table import KeyedTable
 from threadscope.sources.tables import typed_comments
 from threadscope.streaming.common import comment_stream, write_batch
 
@@ -31,10 +31,14 @@ THRESHOLD = 1000
 
 CELL_SCHEMA = (
     "subreddit_id string, subreddit string, date date, n_comments bigint, prev_n bigint, "
-    "smallest array<bigint>, last_batch bigint"
+    "smallest array<bigint>"
 )
 
 
+def cell_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, CELL_SCHEMA, tuple(KEYS))
+
+
 def reduce_batch(rows: DataFrame, threshold: int) -> DataFrame:
     """Per cell of one batch: its row count and its `threshold` smallest fetch times."""
     counts = rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
@@ -48,48 +52,28 @@ def reduce_batch(rows: DataFrame, threshold: int) -> DataFrame:
     return counts.join(firsts, KEYS)
 
 
-def merge_cells(
-    spark: SparkSession, path: str, delta: DataFrame, batch_id: int, threshold: int, n_buckets: int
-) -> None:
-    """Add one reduced batch to the cell table; a cell this batch already changed is kept."""
-    fresh_rows = delta.select(
-        *KEYS,
-        F.col("_n").alias("n_comments"),
-        F.lit(0).cast("bigint").alias("prev_n"),
-        F.slice(F.array_sort("_smallest"), 1, threshold).alias("smallest"),
-        F.lit(batch_id).cast("bigint").alias("last_batch"),
+def merge_cells(cells: KeyedTable, delta: DataFrame, batch_id: int, threshold: int) -> None:
+    """Add one reduced batch to the cell table."""
+    none = F.lit(None)
+    before = cells.rows(before=batch_id).select(
+        *KEYS, F.col("n_comments").alias("_before"), none.cast("bigint").alias("_n"), "smallest"
+    )
+    added = delta.select(
+        *KEYS, none.cast("bigint").alias("_before"), "_n", F.col("_smallest").alias("smallest")
     )
-    current = keyed_table.touched_current(spark, path, delta, KEYS, n_buckets, CELL_SCHEMA)
-    if current is None:
-        keyed_table.replace_touched(spark, path, fresh_rows, KEYS, n_buckets)
-        return
-    joined = current.join(delta, KEYS, "full")
-    is_new = F.col("last_batch").isNull()
-    keep = F.col("_n").isNull() | (F.col("last_batch") >= batch_id)
-    merged_smallest = F.slice(
-        F.array_sort(F.concat("smallest", F.coalesce("_smallest", F.array().cast("array<bigint>")))),
-        1,
-        threshold,
+    # At most one row of the table and one of the batch meet in a cell.
+    merged = before.unionByName(added).groupBy(*KEYS).agg(
+        F.coalesce(F.max("_before"), F.lit(0)).alias("prev_n"),
+        F.max("_n").alias("_n"),
+        F.flatten(F.collect_list("smallest")).alias("_times"),
     )
-    merged = joined.select(
+    changed = merged.where(F.col("_n").isNotNull()).select(
         *KEYS,
-        F.when(is_new, F.col("_n"))
-        .when(keep, F.col("n_comments"))
-        .otherwise(F.col("n_comments") + F.col("_n"))
-        .alias("n_comments"),
-        F.when(is_new, F.lit(0).cast("bigint"))
-        .when(keep, F.col("prev_n"))
-        .otherwise(F.col("n_comments"))
-        .alias("prev_n"),
-        F.when(is_new, F.slice(F.array_sort("_smallest"), 1, threshold))
-        .when(keep, F.col("smallest"))
-        .otherwise(merged_smallest)
-        .alias("smallest"),
-        F.when(keep & ~is_new, F.col("last_batch"))
-        .otherwise(F.lit(batch_id).cast("bigint"))
-        .alias("last_batch"),
+        (F.col("prev_n") + F.col("_n")).alias("n_comments"),
+        "prev_n",
+        F.slice(F.array_sort("_times"), 1, threshold).alias("smallest"),
     )
-    keyed_table.replace_touched(spark, path, merged, KEYS, n_buckets)
+    cells.write(changed, batch_id)
 
 
 def start(
@@ -98,21 +82,19 @@ def start(
     output: str,
     checkpoint: str,
     threshold: int = THRESHOLD,
-    n_buckets: int = 16,
     available_now: bool = True,
     max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    cells_path = f"{output}/cells"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = typed_comments(batch).select(*KEYS, "retrieved_on")
-        merge_cells(spark, cells_path, reduce_batch(rows, threshold), batch_id, threshold, n_buckets)
-        cells = keyed_table.read_keyed(spark, cells_path, CELL_SCHEMA)
-        alerts = cells.where(
-            (F.col("last_batch") == batch_id)
-            & (F.col("prev_n") < threshold)
-            & (F.col("n_comments") >= threshold)
-        ).select(*KEYS)
+        cells = cell_table(spark, f"{output}/cells")
+        merge_cells(cells, reduce_batch(rows, threshold), batch_id, threshold)
+        alerts = (
+            cells.changes(batch_id)
+            .where((F.col("prev_n") < threshold) & (F.col("n_comments") >= threshold))
+            .select(*KEYS)
+        )
         write_batch(alerts, f"{output}/alerts", batch_id)
 
     writer = comment_stream(spark, source, max_files_per_batch).writeStream.foreachBatch(sink)
@@ -126,7 +108,7 @@ def read_alerts(spark: SparkSession, output: str, threshold: int = THRESHOLD) ->
     alerts = spark.read.schema(
         "subreddit_id string, subreddit string, date date"
     ).parquet(f"{output}/alerts")
-    cells = keyed_table.read_keyed(spark, f"{output}/cells", CELL_SCHEMA).select(
+    cells = cell_table(spark, f"{output}/cells").rows().select(
         *KEYS, F.col("smallest")[threshold - 1].alias("alert_retrieved_on"), "n_comments"
     )
     return alerts.join(cells, KEYS).select(*KEYS, "alert_retrieved_on", "n_comments")

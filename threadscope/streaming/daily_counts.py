@@ -2,7 +2,7 @@
 
 A streaming aggregation holds the running count per (community, date) in Spark's state
 store; each micro-batch emits the cells it changed (update mode) and a `foreachBatch` sink
-upserts them into a keyed result table. No watermark drops late rows: every row counts.
+adds them to a keyed result table. No watermark drops late rows: every row counts.
 """
 
 from __future__ import annotations
@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadscope.operators.activity import K
-from threadscope.sources import keyed_table
+from threadscope.sources.keyed_table import KeyedTable
 from threadscope.sources.tables import typed_comments
 from threadscope.streaming.common import comment_stream, state_partitions
 
 KEYS = [*K, "date"]
+SCHEMA = "subreddit_id string, subreddit string, date date, n_comments bigint"
+
+
+def table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, output, SCHEMA, tuple(KEYS))
 
 
 def start(
@@ -24,7 +29,6 @@ def start(
     source: str,
     output: str,
     checkpoint: str,
-    n_buckets: int = 16,
     available_now: bool = True,
     max_files_per_batch: int | None = None,
     partitions: int | None = None,
@@ -37,8 +41,7 @@ def start(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        keyed_table.merge_newest(spark, output, updates, KEYS, "batch_id", n_buckets)
+        table(spark, output).write(batch, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -48,4 +51,4 @@ def start(
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
-    return keyed_table.read_keyed(spark, output).select(*KEYS, "n_comments")
+    return table(spark, output).rows().select(*KEYS, "n_comments")
