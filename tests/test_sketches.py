@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from threadscope.operators import sketches
 from threadscope.plans import jobs
 
 
@@ -29,6 +30,15 @@ def test_distinct_authors_estimates(spark, request, folder):
     assert close >= 0.95 * len(exact)
 
 
+def test_empty_author_names_count(spark):
+    rows = spark.createDataFrame(
+        [("t5_a", "a", author) for author in ("", "x", None, "")],
+        "subreddit_id string, subreddit string, author string",
+    )
+    (got,) = sketches.approx_distinct_authors_by_subreddit(rows).collect()
+    assert got.n_authors_est == 2
+
+
 def test_distinct_authors_by_date(spark, sf_small):
     got = jobs.approx_distinct_authors_by_date(spark, sf_small).collect()
     from pyspark.sql import functions as F

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.operators.activity import K
@@ -26,17 +26,22 @@ from threadscope.operators.overlap import pair_counts
 _ITEM_SEPARATOR = "\u0001"
 
 
+def _author_sketch(lg_nom_entries: int) -> Column:
+    # Sketches skip empty strings, but an empty name is an author like any other.
+    return F.theta_sketch_agg(F.concat(F.lit("_"), "author"), lg_nom_entries)
+
+
 def approx_distinct_authors_by_subreddit(comments: DataFrame, lg_nom_entries: int = 12) -> DataFrame:
     """Estimated distinct non-null authors per community (exact up to 2**lg entries)."""
     return comments.groupBy(*K).agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("author", lg_nom_entries)).alias("n_authors_est")
+        F.theta_sketch_estimate(_author_sketch(lg_nom_entries)).alias("n_authors_est")
     )
 
 
 def approx_distinct_authors_by_date(typed: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
     """Estimated distinct authors and exact comments per UTC date."""
     return typed.groupBy("date").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("author", lg_nom_entries)).alias("n_authors_est"),
+        F.theta_sketch_estimate(_author_sketch(lg_nom_entries)).alias("n_authors_est"),
         F.count(F.lit(1)).alias("n_comments"),
     )
 
