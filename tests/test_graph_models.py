@@ -81,6 +81,29 @@ def test_planted_clusters_are_found(spark):
     assert len(set.union(*groups.values())) == 3 and {size for _, size in got.values()} == {8}
 
 
+def test_communities_without_high_scores_get_a_cluster(spark):
+    from threadscope.operators.graph import overlap_communities_clustering
+
+    # Made-up groups "a" and "b" share high-scoring authors; "a-quiet" shares only others with "a",
+    # and the communities of "q" share only such authors among themselves.
+    rows = [(f"{g}-{n}", f"{g}{k}", 101) for g in "ab" for n in range(9) for k in range(4)]
+    rows += [(f"a-{n}", "a-quiet", 1) for n in range(9)] + [("b-0", "a-quiet", 1)]
+    rows += [(f"q-{n}", f"q{k}", 1) for n in range(9) for k in range(3)] + [("alone", "single", 500)]
+    typed = spark.createDataFrame(rows, "author string, subreddit string, score long")
+    found = {}
+    for r in overlap_communities_clustering(typed).collect():
+        found.setdefault((r.cluster, r.cluster_size), set()).add(r.subreddit)
+    groups = [{"a0", "a1", "a2", "a3", "a-quiet"}, {"b0", "b1", "b2", "b3"}, {"q0", "q1", "q2"}]
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
+    assert all(size == len(names) for (_, size), names in found.items())
+
+
+def test_every_community_with_shared_authors_is_clustered(spark, sf_small):
+    expected = {name for _, *pair in _pairs(spark, sf_small, None) for name in pair}
+    rows = jobs.overlap_communities_clustering(spark, sf_small).collect()
+    assert len(rows) == len(expected) and {r.subreddit for r in rows} == expected
+
+
 def test_forecast_matches_level_times_weekday_factor(spark, sf_small):
     import pandas as pd
 

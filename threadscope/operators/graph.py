@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadscope.llm.common import materialise
 from threadscope.operators.overlap import SCORE_THRESHOLD, memberships, overlap_edges, pair_counts
 from threadscope.operators.sql_common import TYPED_COMMENTS_CTE
 from threadscope.session import settled, shared_folder
@@ -135,21 +136,32 @@ def overlap_pagerank(
     return weighted_pagerank(overlap_graph(typed, score_threshold), damping)
 
 
-def label_propagation(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
+def label_propagation(
+    edges: DataFrame, known: DataFrame | None = None, max_rounds: int = 500
+) -> DataFrame:
     """(subreddit, cluster) by weighted label propagation.
 
     A node prefers the label with the greatest total edge weight among its neighbours, and its
     own where that is as good. Each round a changing half of the nodes adopts what it prefers
-    (all at once, neighbours could swap labels for ever), until every node has it. An error is
+    (all at once, neighbours could swap labels for ever), until every node has it. Nodes in
+    `known` (subreddit, cluster) keep their cluster and the others may join it. An error is
     raised if `max_rounds` do not suffice.
     """
-    edges = settled(edges.select("src", "dst", "weight"))
-    labels = settled(
-        edges.select(F.col("src").alias("subreddit")).distinct().withColumn("cluster", F.col("subreddit"))
+    edges = edges.select("src", "dst", "weight")
+    if known is not None:
+        # Only the other nodes need their neighbours' votes.
+        edges = edges.join(known, F.col("dst") == F.col("subreddit"), "left_anti")
+    edges = materialise(edges, "cluster-edges")
+    # A checkpoint would keep the planner's estimate of the labels' size, which is squared with
+    # every round until its digits fill the memory; a stored table has its real size.
+    labels = materialise(
+        edges.select(F.col("dst").alias("subreddit")).distinct().withColumn("cluster", F.col("subreddit")),
+        "cluster-labels",
     )
     for i in range(max_rounds):
+        everyone = labels if known is None else labels.unionByName(known)
         votes = (
-            edges.join(labels.withColumnRenamed("subreddit", "src"), "src")
+            edges.join(everyone.withColumnRenamed("subreddit", "src"), "src")
             .groupBy(F.col("dst").alias("subreddit"), "cluster")
             .agg(F.round(F.sum("weight"), 9).alias("_w"))
         )
@@ -157,33 +169,46 @@ def label_propagation(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
         rank = F.struct(-F.col("_w"), F.col("cluster") != F.col("_old"), F.col("cluster").alias("c"))
         preferred = votes.join(current, "subreddit").groupBy("subreddit", "_old").agg(F.min(rank).alias("_b"))
         moves = F.pmod(F.xxhash64("subreddit", F.lit(i)), F.lit(2)) == 0
-        updated = settled(
+        updated = materialise(
             preferred.select(
                 "subreddit",
                 F.when(moves, F.col("_b.c")).otherwise(F.col("_old")).alias("cluster"),
                 (F.col("_b.c") != F.col("_old")).alias("_wants"),
-            )
+            ),
+            "cluster-labels",
         )
         labels = updated.drop("_wants")
         if updated.where("_wants").isEmpty():
-            return labels
+            return labels if known is None else labels.unionByName(known)
     raise RuntimeError(f"clusters still change after {max_rounds} rounds")
 
 
-def overlap_communities_clustering(
-    typed: DataFrame, score_threshold: int | None = SCORE_THRESHOLD
-) -> DataFrame:
-    """Clusters of communities sharing many high-scoring authors, with cluster sizes.
-
-    An author counts less for each pair the more communities they write in, so a placeholder
-    account or a bot present everywhere does not tie all communities into one cluster.
-    """
+def _shared_author_edges(typed: DataFrame, score_threshold: int | None) -> DataFrame:
+    """Edges (src, dst, weight) both ways, where an author counts less for each pair the more
+    communities they write in."""
     pairs = settled(
         pair_counts(memberships(typed, score_threshold), "author", "subreddit", shares=True)
     )
     forth = pairs.select(F.col("subreddit_a").alias("src"), F.col("subreddit_b").alias("dst"), F.col("n").alias("weight"))
     back = forth.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    labels = label_propagation(forth.union(back))
+    return forth.union(back)
+
+
+def overlap_communities_clustering(
+    typed: DataFrame, score_threshold: int | None = SCORE_THRESHOLD
+) -> DataFrame:
+    """Clusters of communities sharing many authors, with cluster sizes: one row for every
+    community that shares an author with another.
+
+    Authors of comments above `score_threshold` form the first clusters, as those of all comments
+    would tie nearly everything together. The communities without such a shared author then join
+    these clusters, or form their own, by the authors of all comments. An author's weight is
+    spread over their communities, so a placeholder account or a bot present everywhere does not
+    tie all communities into one cluster.
+    """
+    labels = label_propagation(_shared_author_edges(typed, score_threshold))
+    if score_threshold is not None:
+        labels = label_propagation(_shared_author_edges(typed, None), known=labels)
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "cluster").select("subreddit", "cluster", "cluster_size")
 
