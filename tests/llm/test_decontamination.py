@@ -59,6 +59,14 @@ def test_every_window_is_found(spark, seed, limit):
     assert {r.doc_id for r in left.collect()} == {k for k, v in expected(docs, items).items() if not v[4]}
 
 
+def test_items_without_an_id_are_found(spark):
+    docs = spark.createDataFrame([(1, "x a b c y"), (2, "x y"), (3, "d e a b c")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "a b c"), (7, "d e")], "item_id int, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in contamination(docs, items).collect()}
+    assert got == {1: (5, 3, [], True), 2: (2, 0, [], False), 3: (5, 5, ["7"], True)}
+    assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [2]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id int, text string")

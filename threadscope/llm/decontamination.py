@@ -95,7 +95,8 @@ def contamination(
     item_ids (sorted as strings), contaminated and hit_words (their places, from 1).
 
     Null and empty texts have no words and no hits, and so do null or empty items; repeated
-    doc_ids are taken as one document and an item_id that repeats counts once. The table of seeds
+    doc_ids are taken as one document and an item_id that repeats counts once. Passages of an item
+    without an item_id are hits like any other, but n_items and item_ids leave it out. The table of seeds
     is broadcast in blocks of at most `max_broadcast_seeds` rows, one pass over the documents
     for each, so its size stays bounded for any benchmark. Other columns are ignored."""
     seeds = benchmark_seeds(benchmark, length)
@@ -110,10 +111,12 @@ def contamination(
             array.alias("words"), F.concat(F.array(marker_seed), *found).alias("seeds")
         )
 
-    marker = seeds.sparkSession.range(1).select(F.lit(_EVERY_DOCUMENT).cast("long").alias("seed"))
+    marker = seeds.sparkSession.range(1).select(
+        F.lit(_EVERY_DOCUMENT).cast("long").alias("seed"), F.lit(True).alias("is_marker")
+    )
     hits = []
     for block in range(blocks):
-        table = seeds.where(F.pmod("seed", F.lit(blocks)) == block)
+        table = seeds.where(F.pmod("seed", F.lit(blocks)) == block).withColumn("is_marker", F.lit(False))
         if not block:
             table = table.unionByName(marker, allowMissingColumns=True)
         at = F.col("place.at")
@@ -126,18 +129,19 @@ def contamination(
             docs.select(docs["doc_id"], once(words(docs["text"]), with_seeds).alias("doc"))
             .select("doc_id", F.col("doc.words").alias("words"), F.explode_outer("doc.seeds").alias("place"))
             .join(F.broadcast(table), F.col("place.seed") == F.col("seed"))
-            .where(F.col("item_id").isNull() | (F.slice("words", at, F.coalesce("seed_words", F.lit(0))) == F.col("middle")))
+            .where(F.col("is_marker") | (F.slice("words", at, F.coalesce("seed_words", F.lit(0))) == F.col("middle")))
             .select(
                 "doc_id",
-                F.when(F.col("item_id").isNull(), F.size("words")).alias("n_words"),
+                F.when(F.col("is_marker"), F.size("words")).alias("n_words"),
                 "item_id",
                 "length",
-                F.when(F.col("item_id").isNotNull(), at - before).alias("first"),
-                F.when(F.col("item_id").isNotNull(), at + F.col("seed_words") + after - 1).alias("last"),
+                "is_marker",
+                F.when(~F.col("is_marker"), at - before).alias("first"),
+                F.when(~F.col("is_marker"), at + F.col("seed_words") + after - 1).alias("last"),
             )
-            .where("item_id is null or last - first + 1 >= length")
+            .where("is_marker or last - first + 1 >= length")
         )
-    span = F.when(F.col("item_id").isNotNull(), F.struct("first", "last"))
+    span = F.when(~F.col("is_marker"), F.struct("first", "last"))
     places = F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))
     return (
         reduce(DataFrame.union, hits)
