@@ -6,14 +6,30 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadscope.llm import bpe, decontamination, exact_dedup, ngram_join, toxicity
 from threadscope.llm.common import materialise
 from threadscope.llm.queries import read
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """`docs` with an id for rows that lack one, marked in `had_no_id`, as the stages drop rows by
+    doc_id. These ids count down from the largest 64-bit number, so that of equal texts the one
+    that came with an id stays."""
+    named = docs.where("doc_id is not null").withColumn("had_no_id", F.lit(False))
+    # Stored, because a row's number could differ when it is computed again.
+    nameless = materialise(
+        docs.where("doc_id is null")
+        .withColumn("doc_id", F.lit((1 << 63) - 1) - F.monotonically_increasing_id())
+        .withColumn("had_no_id", F.lit(True)),
+        "documents-without-id",
+    )
+    return named.unionByName(nameless)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return toxicity.drop_toxic(docs, read(spark, folder, "labels"))
+    return toxicity.drop_toxic(with_ids(docs), read(spark, folder, "labels"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,6 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    docs = docs.withColumn("doc_id", F.when(~F.col("had_no_id"), F.col("doc_id")))
     return bpe.encode_and_decode(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
 
 
