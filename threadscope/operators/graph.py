@@ -15,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.common import materialise
 from threadscope.operators.overlap import SCORE_THRESHOLD, memberships, overlap_edges, pair_counts
 from threadscope.operators.sql_common import TYPED_COMMENTS_CTE
-from threadscope.session import settled, shared_folder
+from threadscope.session import materialise, settled, shared_folder
 
 
 def overlap_graph(
