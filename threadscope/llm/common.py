@@ -8,21 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadscope.session import fresh_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Everything in ASCII that is neither a digit nor a lower-case letter separates words.
 WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` to the shared folder and read it back: lineage ends here, a lost executor
-    costs nothing, and the planner knows the table's real size when it joins it."""
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with `value` evaluated a single time, however often `use` names it."""
     return F.element_at(F.transform(F.array(value), use), 1)

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.common import materialise, once, without, words
+from threadscope.llm.common import once, without, words
+from threadscope.session import materialise
 
 #: Seed value that every document emits once, so that clean documents stay in the result.
 _EVERY_DOCUMENT = 0

@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.common import materialise, without
+from threadscope.llm.common import without
+from threadscope.session import materialise
 
 _ENTRY = "run int, digest binary, n_bytes long, keep_id long, group_size long"
 

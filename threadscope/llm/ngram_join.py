@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.common import Remembered, materialise, without
+from threadscope.llm.common import Remembered, without
+from threadscope.session import materialise
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: 40 bands of 6 values miss a pair of similarity 0.8 with a probability of 5 in a million.

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadscope.llm.common import materialise, starts
+from threadscope.llm.common import starts
+from threadscope.session import materialise
 
 
 def token_counts(

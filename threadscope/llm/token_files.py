@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from threadscope.llm.bpe import WHITE_SPACE, as_written, latin_word, read_spec
-from threadscope.llm.common import Remembered, materialise, starts, text_groups
+from threadscope.llm.common import Remembered, starts, text_groups
+from threadscope.session import materialise
 
 #: magic, part, segment in the part, documents, documents without a doc_id (they come first),
 #: ids, bytes per id, low bits, bytes of low bits, bytes of high bits

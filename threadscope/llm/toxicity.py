@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadscope.llm.common import materialise, once, text_groups, without, words
+from threadscope.llm.common import once, text_groups, without, words
+from threadscope.session import materialise
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: What an ordinary word costs a segment, and the log-odds that a listed word must exceed.

@@ -12,7 +12,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.common import UPPER, materialise
+from threadscope.llm.common import UPPER
+from threadscope.session import materialise
 
 #: (verdict, host, path); a rule fits its host and all subdomains below its path.
 RULES = [
