@@ -116,10 +116,10 @@ def _sorted_runs(distinct: DataFrame) -> DataFrame:
     runs = materialise(
         distinct.repartitionByRange(tasks, F.desc("path"))
         .sortWithinPartitions(F.desc("path"))
-        .withColumn("run", F.spark_partition_id())
-        .mapInArrow(compare, "path binary, chars array<int>, conv_id long, n long, run int, shared int"),
+        .withColumn("place", F.monotonically_increasing_id())
+        .mapInArrow(compare, "path binary, chars array<int>, conv_id long, n long, place long, shared int"),
         "trie-runs",
-    )
+    ).withColumn("run", F.shiftright("place", 33))
     # The first row of a run follows the last of the run before; there is one row for each run.
     ends = runs.groupBy("run").agg(F.max("path").alias("first"), F.min("path").alias("last"))
     ends = ends.withColumn("before", F.lag("last").over(Window.orderBy("run")))
@@ -130,19 +130,26 @@ def _sorted_runs(distinct: DataFrame) -> DataFrame:
             shared = [-1 if x is None else _shared_depth(x, y) for x, y in pairs]
             yield pa.RecordBatch.from_arrays([batch["run"], pa.array(shared, pa.int32())], ["of_run", "edge"])
 
-    edges = ends.select("run", "first", "before").mapInArrow(compare_ends, "of_run int, edge int")
+    edges = ends.select("run", "first", "before").mapInArrow(compare_ends, "of_run long, edge int")
     edges = materialise(edges, "trie-edges")
     return runs.join(F.broadcast(edges), F.col("run") == F.col("of_run")).select(
-        "path", "chars", "conv_id", "n", F.coalesce("shared", "edge").alias("shared")
+        "path", "chars", "conv_id", "n", "place", F.coalesce("shared", "edge").alias("shared")
     )
 
 
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches where a row does not follow the one before it in the order of all rows, as
+    happens where a task reads several files."""
+    for batch in batches:
+        place = batch["place"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(place) != 1) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
 def _peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Nodes of each block of conversations in descending order. What a node of several blocks
     counts only once is counted where it begins."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in _neighbours(batches):
         path, chars = batch["path"], batch["chars"]
         sizes = np.diff(chars.offsets.to_numpy())
         first = np.cumsum(sizes) - sizes
@@ -258,19 +265,3 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
             F.coalesce("ends_sha256", F.lit(none)).alias("ends_sha256"),
         )
     )
-
-
-def with_shared_openings(conversations: DataFrame, every: int = 100, most: int = 5) -> DataFrame:
-    """Conversations as they are when those of each range of `every` ids begin alike: the first h
-    turns come from the range's first conversation, as many as it has, and the rest are the
-    conversation's own behind its first h. h, from 0 to `most`, follows from the id's CRC-32."""
-    h = F.crc32(F.col("conv_id").cast("string").cast("binary")) % (most + 1)
-    base = F.col("conv_id") - F.col("conv_id") % every
-    openings = conversations.where(F.col("conv_id") % every == 0).select(
-        F.col("conv_id").alias("base_id"), F.slice("turns", 1, most).alias("opening")
-    )
-    own = F.slice("turns", h.cast("int") + 1, F.greatest(F.size("turns"), F.lit(1)))
-    opening = F.slice(F.coalesce("opening", F.slice("turns", 1, 0)), F.lit(1), h.cast("int"))
-    return conversations.join(openings, base == F.col("base_id"), "left").select(
-        "conv_id", F.concat(opening, own).alias("turns")
-    )

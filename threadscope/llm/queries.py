@@ -13,10 +13,12 @@ from threadscope.llm import (
     decontamination,
     exact_dedup,
     ngram_join,
+    resampling,
     sharding,
     token_files,
     toxicity,
     url_filter,
+    vector_search,
     warc,
 )
 from threadscope.session import fresh_path
@@ -107,3 +109,14 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of links of every document among those sharing its word 5-grams."""
     return ngram_join.similar_documents(read(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the greatest inner product with each of every hundredth vector."""
+    vectors = vector_search.scaled_vectors(read(spark, folder, "embeddings"))
+    return vector_search.top_k(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of one document in twenty, weighted towards the benchmark's word n-grams."""
+    return resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -93,7 +93,9 @@ class SortedLists:
             if depth == n or seen.all():
                 break
             offered = self.values[np.where(falls, n - depth, depth - 1), used]
-            bound = float(offered.astype(np.float64) @ query[used].astype(np.float64))
+            products = offered.astype(np.float64) * query[used]
+            # The last term covers what rounding may take from the sum.
+            bound = float(products.sum() + 1e-12 * np.abs(products).sum())
             kth = int(scores.min()) if len(scores) >= k else None
             if max((x for x in (kth, least) if x is not None), default=-math.inf) > bound:
                 break
