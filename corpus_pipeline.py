@@ -9,27 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadscope.llm import bpe, decontamination, exact_dedup, ngram_join, toxicity
+from threadscope.llm.common import GIVEN_ID, with_own_ids
 from threadscope.llm.queries import read
 from threadscope.session import materialise
 
 
-def with_ids(docs: DataFrame) -> DataFrame:
-    """`docs` with an id for rows that lack one, marked in `had_no_id`, as the stages drop rows by
-    doc_id. These ids count down from the largest 64-bit number, so that of equal texts the one
-    that came with an id stays."""
-    named = docs.where("doc_id is not null").withColumn("had_no_id", F.lit(False))
-    # Stored, because a row's number could differ when it is computed again.
-    nameless = materialise(
-        docs.where("doc_id is null")
-        .withColumn("doc_id", F.lit((1 << 63) - 1) - F.monotonically_increasing_id())
-        .withColumn("had_no_id", F.lit(True)),
-        "documents-without-id",
-    )
-    return named.unionByName(nameless)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return toxicity.drop_toxic(with_ids(docs), read(spark, folder, "labels"))
+    return toxicity.drop_toxic(with_own_ids(docs), read(spark, folder, "labels"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +31,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    docs = docs.withColumn("doc_id", F.when(~F.col("had_no_id"), F.col("doc_id")))
+    if GIVEN_ID in docs.columns:
+        docs = docs.withColumn("doc_id", F.col(GIVEN_ID))
     return bpe.encode_and_decode(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
 
 
@@ -60,7 +47,10 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Doc_id, token ids and decoded text of every document that passes all stages. Each stage's
-    result is written to the shared folder and read again by the next."""
+    result is written to the shared folder and read again by the next.
+
+    Every row is judged by itself, whether its doc_id is missing or repeated: a text goes only if it
+    is toxic, contaminated, or a copy or near copy of one that stays."""
     docs = read(spark, folder, "documents")
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, folder), name.replace(" ", "-"))

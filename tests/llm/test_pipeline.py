@@ -25,3 +25,16 @@ def test_stages_drop_planted_cases(spark, scratch_dir):
     assert [row.decoded[:4] for row in rows if row.doc_id is None] == ["kept"]
     assert not left & {*range(300, 360), 400, 401, 402}
     assert {*range(300), 403} <= left
+
+
+def test_repeated_ids_lose_no_text(spark, scratch_dir):
+    # Made-up documents: equal rows, and different texts under one id.
+    text = lambda i: " ".join(f"w{i * 7919 + k}" for k in range(30))
+    docs = [(3, text(1)), (5, text(1)), (5, text(2)), (7, text(3)), (7, text(3)), (8, text(4)), (8, text(4) + " end")]
+    docs += [(None, text(5)), (None, text(5)), (None, text(1)), (9, text(6))]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(9, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    spark.createDataFrame([(1, "none")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = corpus_pipeline.run(spark, scratch_dir).collect()
+    assert len({r.decoded for r in rows}) == 6
+    assert sorted((r.doc_id for r in rows), key=str) == sorted([3, 5, 7, 8, None, 9], key=str)

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadscope.session import materialise
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Everything in ASCII that is neither a digit nor a lower-case letter separates words.
@@ -25,9 +26,39 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, WORD_BREAK), "")
 
 
+#: Where `with_own_ids` keeps the doc_id that a row came with.
+GIVEN_ID = "given_doc_id"
+
+
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """`docs` with a doc_id that no other row has, so that rows can be dropped by it; the column
+    `given_doc_id` keeps the id that each came with.
+
+    Most rows keep theirs, and so does one row of each repeated id. The others, and rows without
+    an id, get numbers counting down from the largest of 64 bits, so they count as the last."""
+    shared = materialise(
+        docs.groupBy(F.col("doc_id").alias("shared_id")).agg(F.count("*").alias("n")).where("n > 1 or shared_id is null"),
+        "shared-ids",
+    )
+    is_shared = F.col("doc_id").eqNullSafe(F.col("shared_id"))
+    given = F.col("doc_id").cast("long")
+    own = docs.join(shared, is_shared, "left_anti").withColumns({GIVEN_ID: given, "doc_id": given})
+    # Stored, because a row's number could differ when it is computed again.
+    numbered = materialise(
+        docs.join(shared, is_shared, "left_semi").withColumns(
+            {GIVEN_ID: given, "doc_id": F.lit((1 << 63) - 1) - F.monotonically_increasing_id()}
+        ),
+        "documents-with-shared-ids",
+    )
+    first = numbered.where(F.col(GIVEN_ID).isNotNull()).groupBy(F.col(GIVEN_ID).alias("kept_id")).agg(F.max("doc_id").alias("first"))
+    renamed = numbered.join(first, F.col("doc_id") == F.col("first"), "left")
+    renamed = renamed.withColumn("doc_id", F.coalesce("kept_id", "doc_id")).drop("kept_id", "first")
+    return own.unionByName(renamed)
+
+
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """`docs` less the documents whose doc_id is in the first column of `ids`;
-    those without a doc_id stay. Spark broadcasts `ids` when its stored size is small and
+    """`docs` less all rows whose doc_id is in the first column of `ids`, whatever their texts;
+    those without a doc_id stay. Call `with_own_ids` first where ids repeat or are missing. Spark broadcasts `ids` when its stored size is small and
     joins by shuffle otherwise."""
     dropped = ids.select(F.col(ids.columns[0]).alias("dropped_doc_id"))
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_doc_id"], "left_anti")
@@ -91,3 +122,7 @@ class Remembered:
                 unseen.append(word)
         recent.update(zip(unseen, self.make(unseen)))
         return recent
+
+    def forget(self) -> None:
+        """Free the memory: a Python worker outlives its task."""
+        self.recent, self.older = {}, {}

@@ -166,6 +166,7 @@ def contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
-    """`docs` without the documents that hold a benchmark window, all columns unchanged."""
+    """`docs` without the documents that hold a benchmark window, all columns unchanged.
+    Rows are dropped by doc_id, as `common.without` says."""
     leaked = contamination(docs, benchmark, length).where("contaminated").select("doc_id")
     return without(docs, materialise(leaked, "contaminated"))

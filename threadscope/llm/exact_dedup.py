@@ -117,6 +117,6 @@ def exact_duplicates(docs: DataFrame, rounds: int = 2, runs: int | None = None)
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """`docs` with one document left of each group of equal texts, all columns unchanged.
-    Rows without a doc_id stay."""
+    Rows are dropped by doc_id, as `common.without` says; two rows with the same doc_id and text both stay."""
     dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
     return without(docs, materialise(dropped, "exact-duplicates"))
