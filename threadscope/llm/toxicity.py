@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadscope.llm.common import once, text_groups, without, words
+from threadscope.llm.common import text_groups, without
 from threadscope.session import materialise
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -32,22 +32,29 @@ Segment = tuple[int, int, float]
 def segments(hits: list[tuple[int, float]]) -> list[Segment]:
     """All maximal scoring segments (first place, last place, score) of a text whose words
     score -COST except at `hits` (place, score), in one pass over the hits."""
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum with it
+    # First, last, sum before, sum with it, and the nearest earlier one with a lower sum before.
+    found: list[tuple[int, int, float, float, int]] = []
     total, after = 0.0, 0
     for place, score in hits:
         total -= COST * (place - after)
         first, last, low, high = place, place, total, total + score
         total, after = high, place + 1
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= low:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= high:
-                found.append((first, last, low, high))
+                found.append((first, last, low, high, k))
                 break
-            first, low = found[k][0], found[k][2]
+            first, _, low, _, earlier = found[k]
             del found[k:]
-    return [(first, last, high - low) for first, last, low, high in found]
+            k = earlier
+    return [(first, last, high - low) for first, last, low, high, _ in found]
+
+
+def lowered_words(text: str) -> list[str]:
+    """Words of a text in lower case, accented letters included; training and scoring share it."""
+    return _WORD.findall(text.lower())
 
 
 class Model:
@@ -59,7 +66,7 @@ class Model:
         self.offset, self.slope = -2.0, 1.0
 
     def passages(self, text: str) -> tuple[int, list[Segment]]:
-        found = _WORD.findall(text.lower())
+        found = lowered_words(text)
         scores = self.scores
         return len(found), segments([(i, scores[w]) for i, w in enumerate(found) if w in scores])
 
@@ -90,13 +97,22 @@ class Model:
         self.offset, self.slope = float(fit[0]), max(0.0, float(fit[1]))
 
 
-def _in_context(array: Column) -> Column:
-    return F.transform(
-        array,
-        lambda word, i: F.struct(
-            word.alias("word"), F.when(i > 0, F.get(array, i - 1)).alias("before")
-        ),
-    )
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct pairs of a word and the one before it."""
+    for rows, group in (x for batch in batches for x in text_groups(batch)):
+        pairs, toxic = [], []
+        for text, label in zip(group, rows["toxic"].to_pylist()):
+            found = lowered_words(text)
+            pairs += set(zip(found, [None, *found]))
+            toxic += [label] * (len(pairs) - len(toxic))
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([word for word, _ in pairs], pa.string()),
+                pa.array([before for _, before in pairs], pa.string()),
+                pa.array(toxic, pa.int32()),
+            ],
+            ["word", "before", "toxic"],
+        )
 
 
 def fit(
@@ -122,10 +138,10 @@ def fit(
         .select("text", "toxic", "calibrates"),
         "toxicity-sample",
     )
-    learning = labelled.where("not calibrates")
-    contexts = learning.select("toxic", F.explode(once(words(F.col("text")), _in_context)).alias("at"))
+    learning = labelled.where("not calibrates").select("text", "toxic")
     counted = materialise(
-        contexts.groupBy("at.word", "at.before")
+        learning.mapInArrow(_contexts, "word string, before string, toxic int")
+        .groupBy("word", "before")
         .agg(F.max("toxic").alias("toxic"), F.max(1 - F.col("toxic")).alias("clean"))
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
@@ -202,6 +218,7 @@ def toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`docs` without the documents predicted toxic, all columns unchanged."""
+    """`docs` without the documents predicted toxic, all columns unchanged. Rows are dropped by
+    doc_id, as `common.without` says."""
     toxic = toxicity(docs, fit(docs, labels)).where("predicted = 1").select("doc_id")
     return without(docs, materialise(toxic, "toxic-documents"))
