@@ -194,7 +194,11 @@ def similar_documents(
         keys.groupBy(F.col("key").alias("bucket")).agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n"),
         "ngram-buckets",
     )
-    candidates = components(keys.join(buckets, F.col("key") == F.col("bucket")).select("a", "b"))
+    # A document is tied to the first documents of all its buckets, BANDS at most. One edge leads to
+    # the smallest of them and one from there to each other, which most documents of a group share.
+    heads = keys.join(buckets, F.col("key") == F.col("bucket")).groupBy("b").agg(F.collect_set("a").alias("heads"))
+    tied = heads.select(F.array_min("heads").alias("a"), F.explode(F.array_append("heads", F.col("b"))).alias("b"))
+    candidates = components(tied)
     sizes = candidates.groupBy(F.col("root").alias("of_root")).agg(F.count("*").alias("n_nodes"))
     blocks = F.ceil(F.col("n_nodes") / block_docs).cast("int")
     members = materialise(
@@ -267,6 +271,7 @@ def similar_documents(
 
 
 def drop_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """`docs` with one document left of each class of similar ones, all columns unchanged."""
+    """`docs` with one document left of each class of similar ones, all columns unchanged.
+    Rows are dropped by doc_id, as `common.without` says."""
     dropped = similar_documents(docs, threshold).where("doc_id != class_id").select("doc_id")
     return without(docs, materialise(dropped, "similar-documents"))
