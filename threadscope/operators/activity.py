@@ -91,6 +91,14 @@ def karma_by_hour(grain: DataFrame) -> DataFrame:
     return grain.groupBy("hour").agg(F.sum("karma").alias("karma")).coalesce(1).orderBy("hour")
 
 
+def karma_by_subreddit_hour(grain: DataFrame) -> DataFrame:
+    """Comments, score sum and mean score per community and UTC hour of day, all days pooled:
+    at which hours a community's comments earn the most."""
+    sums = [F.sum(name).alias(name) for name in ("n_comments", "karma")]
+    mean = F.col("karma") / F.col("n_comments")
+    return grain.groupBy(*K, "hour").agg(*sums).withColumn("mean_score", mean)
+
+
 def busy_total_by_day(grain: DataFrame, day_threshold: int = DAY_THRESHOLD) -> DataFrame:
     """Per day of month, comments in community-days with at least `day_threshold`.
 
@@ -319,6 +327,10 @@ BUSY_SUBREDDIT_HOURS_SQL = with_typed(
     "SELECT hod AS hour, count(*) AS n_comments, subreddit FROM cb "
     "GROUP BY subreddit_id, subreddit, hod HAVING count(*) > 1250"
 )
+KARMA_BY_SUBREDDIT_HOUR_SQL = with_typed(
+    "SELECT subreddit_id, subreddit, hod AS hour, count(*) AS n_comments, CAST(sum(s) AS BIGINT) AS karma, "
+    "sum(s) / count(*) AS mean_score FROM cb GROUP BY 1, 2, 3"
+)
 KARMA_BY_HOUR_SQL = with_typed(
     "SELECT hod AS hour, CAST(sum(s) AS BIGINT) AS karma FROM cb GROUP BY hod"
 )

@@ -17,6 +17,8 @@ from threadscope.operators.sql_common import with_typed
 from threadscope.operators.temporal import daily_activity_filled, hourly_numbers_filled
 from threadscope.session import settled
 
+SECONDS_PER_DAY = 86400
+
 
 def distinct_events(schedule: DataFrame) -> DataFrame:
     """One row per (subreddit, event_utc); a repeated announcement counts once."""
@@ -49,6 +51,45 @@ def event_day_response(typed: DataFrame, schedule: DataFrame, radius: int = 3) -
     )
 
 
+def event_newcomer_retention(
+    typed: DataFrame, schedule: DataFrame, window_days: int = 3, return_days: int = 14
+) -> DataFrame:
+    """Whether people who join a scheduled community within `window_days` of an event come back,
+    beside those who join it at other times: subreddit_id, subreddit, from_event, n_newcomers,
+    n_returned and return_rate.
+
+    People join with their first comment in a community, and return if they comment there later
+    than `window_days` and up to `return_days` after that. Those who join too late for that to be
+    judged are left out. Comments are reduced to the first and last of each author and day before
+    authors are looked at, so a placeholder account is a few rows like any other author."""
+    window, within = window_days * SECONDS_PER_DAY, return_days * SECONDS_PER_DAY
+    starts = schedule.groupBy("subreddit").agg(F.collect_set("event_utc").alias("starts"))
+    at = F.col("created_utc")
+    days = (
+        typed.where(F.col("author").isNotNull())
+        .join(starts.select("subreddit"), "subreddit", "left_semi")
+        .groupBy(*K, "author", F.floor(at / SECONDS_PER_DAY).alias("day_number"))
+        .agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    )
+    # The time of return is at least as long as a day, so a day that it cuts holds a comment in it
+    # only if the day's first or last one is.
+    back = lambda time: (time > F.col("joined") + window) & (time <= F.col("joined") + within)
+    newcomers = (
+        days.withColumn("joined", F.min("first").over(Window.partitionBy(*K, "author")))
+        .groupBy(*K, "author", "joined")
+        .agg(F.max((back(F.col("first")) | back(F.col("last"))).cast("int")).alias("returned"))
+    )
+    end = typed.agg(F.max("created_utc").alias("end")).scalar()
+    from_event = F.exists("starts", lambda s: (F.col("joined") >= s) & (F.col("joined") < s + window))
+    return (
+        newcomers.where(F.col("joined") + within <= end)
+        .join(starts, "subreddit")
+        .groupBy(*K, from_event.alias("from_event"))
+        .agg(F.count("*").alias("n_newcomers"), F.sum("returned").alias("n_returned"))
+        .withColumn("return_rate", F.col("n_returned") / F.col("n_newcomers"))
+    )
+
+
 def event_author_turnout(typed: DataFrame, schedule: DataFrame, radius: int = 3) -> DataFrame:
     """Distinct authors of each scheduled community on the days around its events,
     against its mean daily distinct authors over the archive's span.
@@ -186,6 +227,20 @@ _EVENT_DAILY_CTES = (
     "JOIN offs ON daily.d = ev.ed + offs.o)",
 )
 
+EVENT_NEWCOMER_RETENTION_SQL = with_typed(
+    """
+SELECT subreddit_id, subreddit, from_event, count(*) AS n_newcomers, count(*) FILTER (WHERE returned) AS n_returned,
+       count(*) FILTER (WHERE returned) / count(*) AS return_rate
+FROM judged GROUP BY 1, 2, 3
+""",
+    "joined AS (SELECT subreddit_id, subreddit, author, min(t) AS j FROM cb "
+    "WHERE author IS NOT NULL AND subreddit IN (SELECT subreddit FROM schedule) GROUP BY 1, 2, 3)",
+    "judged AS (SELECT subreddit_id, subreddit, "
+    "EXISTS (SELECT 1 FROM schedule e WHERE e.subreddit = n.subreddit AND j >= event_utc AND j < event_utc + 3 * 86400) "
+    "AS from_event, EXISTS (SELECT 1 FROM cb WHERE cb.subreddit_id = n.subreddit_id AND cb.subreddit = n.subreddit "
+    "AND cb.author = n.author AND t > j + 3 * 86400 AND t <= j + 14 * 86400) AS returned "
+    "FROM joined n WHERE j + 14 * 86400 <= (SELECT max(t) FROM cb))",
+)
 EVENT_DAY_RESPONSE_SQL = with_typed(
     "SELECT a.subreddit_id, a.subreddit, a.o AS day_offset, count(*) AS n_events, avg(a.n) AS mean_comments, "
     "CASE WHEN m.mn = 0 THEN NULL ELSE avg(a.n) / m.mn END AS lift FROM around a "

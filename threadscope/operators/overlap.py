@@ -40,36 +40,45 @@ def memberships(typed: DataFrame, score_threshold: int | None = SCORE_THRESHOLD)
 
 
 def pair_counts(
-    members: DataFrame, key: str, item: str, block_size: int = BLOCK_SIZE, shares: bool = False
+    members: DataFrame,
+    key: str,
+    item: str,
+    block_size: int = BLOCK_SIZE,
+    shares: bool = False,
+    by: str | None = None,
 ) -> DataFrame:
     """Count keys shared by each pair of items: (subreddit_a > subreddit_b, n).
 
     With `shares`, a key of k items counts 1 / (k - 1) for each of its pairs instead of 1, so
-    each of its items gives away one key in all, however wide the key is.
+    each of its items gives away one key in all, however wide the key is. With `by`, a column of
+    `members`, only memberships of equal `by` meet, and their counts are kept apart by it.
 
-    `members` must hold distinct (key, item) rows. Pairs are oriented with the greater
+    `members` must hold distinct (key, item) rows, or (by, key, item). Pairs are oriented with the greater
     item first (binary, i.e. code-point order), so self-pairs and mirror images never
     appear.
     """
-    sized = members.withColumn("_width", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    apart = [by] if by else []
+    sized = members.withColumn("_width", F.count(F.lit(1)).over(Window.partitionBy(*apart, key)))
     # A key with one member forms no pair; most authors comment in a single community.
     sized = sized.where(F.col("_width") >= 2).withColumn(
         "_slices", F.greatest(F.lit(1), F.ceil(F.col("_width") / F.lit(block_size))).cast("int")
     )
     left = sized.select(
+        *apart,
         key,
         F.col(item).alias("subreddit_a"),
         F.pmod(F.xxhash64(item), F.col("_slices")).cast("int").alias("_slice"),
         *([(1 / (F.col("_width") - 1)).alias("_share")] if shares else []),
     )
     right = sized.select(
+        *apart,
         key,
         F.col(item).alias("subreddit_b"),
         F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
     )
-    joined = left.join(right, [key, "_slice"]).where(F.col("subreddit_a") > F.col("subreddit_b"))
+    joined = left.join(right, [*apart, key, "_slice"]).where(F.col("subreddit_a") > F.col("subreddit_b"))
     counted = F.sum("_share") if shares else F.count(F.lit(1))
-    return joined.groupBy("subreddit_a", "subreddit_b").agg(counted.alias("n"))
+    return joined.groupBy(*apart, "subreddit_a", "subreddit_b").agg(counted.alias("n"))
 
 
 def new_pair_counts(
@@ -126,6 +135,14 @@ def subreddit_overlap_all(typed: DataFrame) -> DataFrame:
     return subreddit_overlap(typed, None)
 
 
+def subreddit_overlap_by_day(typed: DataFrame, score_threshold: int = SCORE_THRESHOLD) -> DataFrame:
+    """Per UTC date and pair of names, authors with a comment above the threshold in each of the
+    two on that date, to see whether overlap rises around events."""
+    members = counted_rows(typed, score_threshold).select("date", "author", "subreddit").distinct()
+    pairs = pair_counts(members, "author", "subreddit", by="date")
+    return pairs.select("date", "subreddit_a", "subreddit_b", F.col("n").alias("n_authors"))
+
+
 def top_subreddit_pairs(
     typed: DataFrame, n: int = 10, score_threshold: int = SCORE_THRESHOLD
 ) -> DataFrame:
@@ -236,6 +253,11 @@ _PAIRS = (
 
 SUBREDDIT_OVERLAP_SQL = with_typed(_PAIRS, _MEMBERS_CTE.format(cond=" AND s > 100"))
 SUBREDDIT_OVERLAP_ALL_SQL = with_typed(_PAIRS, _MEMBERS_CTE.format(cond=""))
+SUBREDDIT_OVERLAP_BY_DAY_SQL = with_typed(
+    "SELECT a.d AS date, a.subreddit AS subreddit_a, b.subreddit AS subreddit_b, count(*) AS n_authors "
+    "FROM m a JOIN m b ON a.d = b.d AND a.author = b.author AND a.subreddit > b.subreddit GROUP BY 1, 2, 3",
+    "m AS (SELECT DISTINCT d, author, subreddit FROM cb WHERE author IS NOT NULL AND s > 100)",
+)
 TOP_SUBREDDIT_PAIRS_SQL = with_typed(
     "SELECT CAST(row_number() OVER (ORDER BY n_authors DESC, subreddit_a, subreddit_b) AS INTEGER) AS rank, "
     "n_authors, subreddit_a, subreddit_b FROM p ORDER BY rank LIMIT 10",

@@ -19,8 +19,11 @@ from threadscope.operators import (
     quality,
     sketches,
     temporal,
+    threads,
     versions,
+    words,
 )
+from threadscope.plans import batch_job, restated
 from threadscope.session import fresh_path
 from threadscope.sources import json_lines, tables, tsv
 
@@ -103,6 +106,11 @@ def karma_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.karma_by_subreddit(_typed(spark, data_dir))
 
 
+def karma_by_subreddit_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments, score sum and mean score per community and UTC hour of day."""
+    return activity.karma_by_subreddit_hour(_grain(spark, data_dir))
+
+
 def busiest_hour_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's busiest hour of day (earliest on ties) and its share of comments."""
     return activity.busiest_hour_by_subreddit(_typed(spark, data_dir))
@@ -150,6 +158,11 @@ def subreddit_overlap_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.subreddit_overlap_all(_typed(spark, data_dir))
 
 
+def subreddit_overlap_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors shared by each pair of communities on the same UTC date."""
+    return overlap.subreddit_overlap_by_day(_typed(spark, data_dir))
+
+
 def top_subreddit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first `n` rows of `subreddit_overlap`, with their rank."""
     return overlap.top_subreddit_pairs(_typed(spark, data_dir))
@@ -260,10 +273,40 @@ def event_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set bad rows aside in a quarantine folder and report field-level validation counts."""
+def event_newcomer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether people whom an event draws into a community come back, beside other newcomers."""
+    return events.event_newcomer_retention(
+        _typed(spark, data_dir), tables.read_schedule(spark, data_dir)
+    )
+
+
+def thread_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root, depth, replies and descendants of every comment in its discussion."""
+    return threads.thread_trees(tables.read_comments(spark, data_dir))
+
+
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words used in unusually many comments of a date."""
+    return words.trending_words(tables.read_comments(spark, data_dir))
+
+
+def restated_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The seven reports as published and after the rescan feed, side by side; the restated ones
+    are also written as text to one new folder each in `output` (by default in the shared folder)."""
+    output = output or fresh_path(spark, "restated_reports")
+    outputs = {report: f"{output}/{report}" for report in batch_job.REPORTS}
+    return restated.restated_reports(
+        tables.read_comments(spark, data_dir), comments_upsert(spark, data_dir), outputs
+    )
+
+
+def validate_comments(
+    spark: SparkSession, data_dir: str, quarantine: str | None = None
+) -> DataFrame:
+    """Set bad rows aside in the new folder `quarantine` (by default in the shared folder) and
+    report field-level validation counts."""
     comments = tables.read_comments(spark, data_dir)
-    quality.quarantine_comments(comments, fresh_path(spark, "validated_comments"))
+    quality.quarantine_comments(comments, quarantine or fresh_path(spark, "validated_comments"))
     return quality.validate_comments(comments)
 
 
