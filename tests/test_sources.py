@@ -139,6 +139,17 @@ def test_batch_job_fails_naming_the_field(spark, scratch_dir):
         batch_job.run(spark, source, outputs)
 
 
+def test_batch_job_wants_one_object_on_each_line(spark, scratch_dir):
+    # Made-up lines: braces inside text are fine, a second object is not.
+    line = '{"subreddit_id":"t5_a","subreddit":"al}{pha","author":"x","created_utc":"0","score":1}'
+    fine = _write_lines(f"{scratch_dir}/fine", [line, " " + line + "\r", ""])
+    batch_job.run(spark, fine, [f"{scratch_dir}/fine{i}" for i in range(7)])
+    assert [r.value for r in spark.read.text(f"{scratch_dir}/fine0").collect()] == ["(2,al}{pha)"]
+    source = _write_lines(f"{scratch_dir}/in", [*JOB_LINES, line + " " + line])
+    with pytest.raises(Exception, match="invalid line"):
+        batch_job.run(spark, source, [f"{scratch_dir}/out{i}" for i in range(7)])
+
+
 def test_batch_job_refuses_existing_output(spark, scratch_dir):
     source = _write_lines(f"{scratch_dir}/in", JOB_LINES)
     outputs = [f"{scratch_dir}/out{i}" for i in range(7)]

@@ -26,23 +26,37 @@ from threadscope.operators.overlap import pair_counts
 _ITEM_SEPARATOR = "\u0001"
 
 
+#: Sketches of one group are first merged in so many parts, by input task, then the parts. With one
+#: step, a community in every task would send a sketch from each to a single reducer.
+MERGE_PARTS = 256
+
+
+def _in_parts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_part", F.spark_partition_id() % MERGE_PARTS)
+
+
 def _author_sketch(lg_nom_entries: int) -> Column:
     # Sketches skip empty strings, but an empty name is an author like any other.
-    return F.theta_sketch_agg(F.concat(F.lit("_"), "author"), lg_nom_entries)
+    return F.theta_sketch_agg(F.concat(F.lit("_"), "author"), lg_nom_entries).alias("_sketch")
+
+
+def _merged_estimate(lg_nom_entries: int) -> Column:
+    return F.theta_sketch_estimate(F.theta_union_agg("_sketch", lg_nom_entries)).alias("n_authors_est")
 
 
 def approx_distinct_authors_by_subreddit(comments: DataFrame, lg_nom_entries: int = 12) -> DataFrame:
     """Estimated distinct non-null authors per community (exact up to 2**lg entries)."""
-    return comments.groupBy(*K).agg(
-        F.theta_sketch_estimate(_author_sketch(lg_nom_entries)).alias("n_authors_est")
-    )
+    parts = _in_parts(comments).groupBy(*K, "_part").agg(_author_sketch(lg_nom_entries))
+    return parts.groupBy(*K).agg(_merged_estimate(lg_nom_entries))
 
 
 def approx_distinct_authors_by_date(typed: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
     """Estimated distinct authors and exact comments per UTC date."""
-    return typed.groupBy("date").agg(
-        F.theta_sketch_estimate(_author_sketch(lg_nom_entries)).alias("n_authors_est"),
-        F.count(F.lit(1)).alias("n_comments"),
+    parts = _in_parts(typed).groupBy("date", "_part").agg(
+        _author_sketch(lg_nom_entries), F.count(F.lit(1)).alias("n_comments")
+    )
+    return parts.groupBy("date").agg(
+        _merged_estimate(lg_nom_entries), F.sum("n_comments").alias("n_comments")
     )
 
 
@@ -50,8 +64,11 @@ def approx_top_subreddits(comments: DataFrame, k: int = 10, error: float = 0.001
     """The most-commented communities from a frequent-items sketch with error `error * N`."""
     tracked = max(10_000, 1 << math.ceil(math.log2(4.0 / error)))
     item = F.concat(F.col("subreddit_id"), F.lit(_ITEM_SEPARATOR), F.col("subreddit"))
-    top = comments.select(item.alias("_item")).agg(
-        F.expr(f"approx_top_k(_item, {k + 10}, {tracked})").alias("_top")
+    parts = _in_parts(comments.select(item.alias("_item"))).groupBy("_part").agg(
+        F.expr(f"approx_top_k_accumulate(_item, {tracked})").alias("_sketch")
+    )
+    top = parts.agg(F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch")).select(
+        F.expr(f"approx_top_k_estimate(_sketch, {k + 10})").alias("_top")
     )
     rows = top.select(F.inline("_top")).select(
         F.substring_index("item", _ITEM_SEPARATOR, 1).alias("subreddit_id"),
@@ -70,12 +87,13 @@ def approx_top_subreddits(comments: DataFrame, k: int = 10, error: float = 0.001
 def score_quantiles_by_subreddit(typed: DataFrame, k: int = 1024) -> DataFrame:
     """Approximate 50th, 90th and 99th score percentiles per community (KLL, rank error well
     under 1% at k=1024; exact for communities with fewer than k comments)."""
+    parts = _in_parts(typed).groupBy(*K, "_part").agg(
+        F.count(F.lit(1)).alias("n_comments"), F.kll_sketch_agg_bigint("score", k).alias("_sketch")
+    )
     quantiles = F.kll_sketch_get_quantile_bigint(
-        F.kll_sketch_agg_bigint("score", k), F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99))
+        F.kll_merge_agg_bigint("_sketch", k), F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99))
     )
-    return typed.groupBy(*K).agg(
-        F.count(F.lit(1)).alias("n_comments"), quantiles.alias("_q")
-    ).select(
+    return parts.groupBy(*K).agg(F.sum("n_comments").alias("n_comments"), quantiles.alias("_q")).select(
         *K,
         "n_comments",
         F.col("_q")[0].alias("p50"),

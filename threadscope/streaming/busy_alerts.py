@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadscope.operators.activity import K
+from threadscope.session import materialise
 from threadscope.sources.keyed_table import KeyedTable
 from threadscope.sources.tables import typed_comments
 from threadscope.streaming.common import comment_stream, write_batch
@@ -55,7 +56,8 @@ def reduce_batch(rows: DataFrame, threshold: int) -> DataFrame:
 def merge_cells(cells: KeyedTable, delta: DataFrame, batch_id: int, threshold: int) -> None:
     """Add one reduced batch to the cell table."""
     none = F.lit(None)
-    before = cells.rows(before=batch_id).select(
+    delta = materialise(delta, "changed-cells")
+    before = cells.rows(before=batch_id, of=delta).select(
         *KEYS, F.col("n_comments").alias("_before"), none.cast("bigint").alias("_n"), "smallest"
     )
     added = delta.select(
