@@ -25,7 +25,8 @@ def test_documents_run_over_blocks_and_files(spark, scratch_dir):
         ids = [0 if rng.random() < dense else rng.randrange(1, 60_000) for _ in range(2000)]
         cuts = sorted(rng.sample(range(2000), 9))
         for k, (a, b) in enumerate(zip([0, *cuts], [*cuts, 2000])):
-            np.array(ids[a:b], "<u2").tofile(f"{folder}/part-{k // 3:05d}-x-c{k % 3:03d}.txt")
-        open(f"{folder}/part-00009-x-c000.txt", "wb").close()
+            name = f"part-{k:05d}.txt" if case else f"{'abcdefghijkl'[k]}-train.bin"
+            np.array(ids[a:b], "<u2").tofile(f"{folder}/{name}")
+        open(f"{folder}/part-00099.txt", "wb").close()
         got = token_counts(spark, folder, block_ids=64).collect()
         assert sorted((r.start, r.n_tokens) for r in got) == expected(ids)
