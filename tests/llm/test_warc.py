@@ -35,7 +35,7 @@ def test_round_trip(spark, scratch_dir):
     for least in (0, 5):
         path = f"{scratch_dir}/{least}"
         write_archives(pages, path, least_revisit_bytes=least, records_per_file=20)
-        got = capture_history(capture_runs(spark, path)).collect()
+        got = capture_history(capture_runs(spark, path), captures_per_task=15).collect()
         assert sorted(((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in got), key=str) == expected(rows, least)
         order = [(r.url_key, r.captured_at, -1 if r.page_id is None else r.page_id) for r in got]
         assert order == sorted(order)

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -152,7 +153,7 @@ def capture_runs(spark: SparkSession, path: str) -> DataFrame:
                 rows.sort(key=_order)
                 yield _batch(rows)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    files = spark.read.format("binaryFile").load(path)
     return files.where("length > 0").select(
         F.col("path").alias("archive"), F.xxhash64("path").alias("run"), "content"
     ).mapInArrow(index, CAPTURE)
@@ -206,20 +207,24 @@ class LoserTree:
             self._play(winner)
 
 
-def capture_history(runs: DataFrame) -> DataFrame:
+def capture_history(runs: DataFrame, captures_per_task: int = 200_000) -> DataFrame:
     """All captures ordered by URL key, time and page_id over the partitions of the result. Time
-    and page_id are part of the ranges, so a URL with very many captures spreads over tasks."""
+    and page_id are part of the ranges, so a URL with very many captures spreads over tasks. There
+    are as many ranges as keep each at about `captures_per_task`, which bounds a task's memory."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
         by_run = [iter(list(run)) for _, run in groupby(rows, key=lambda row: row[-1])]
-        merged = list(LoserTree(by_run))
-        for k in range(0, len(merged), 10_000):
-            yield _batch(merged[k : k + 10_000])
+        del rows
+        merged = iter(LoserTree(by_run))
+        while block := list(islice(merged, 10_000)):
+            yield _batch(block)
 
     stored = materialise(runs, "capture-runs")
+    least = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(least, math.ceil(stored.count() / captures_per_task))
     return (
-        stored.repartitionByRange("url_key", "captured_at", "page_id")
+        stored.repartitionByRange(ranges, "url_key", "captured_at", "page_id")
         .sortWithinPartitions("run", "url_key", "captured_at", "page_id")
         .mapInArrow(merge, CAPTURE)
         .drop("run")
