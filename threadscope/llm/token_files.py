@@ -33,10 +33,11 @@ HEADER_BYTES = struct.calcsize(HEADER)
 MAGIC = b"TOKSEG01"
 #: One of so many set bits has its place stored for select.
 SAMPLE = 256
-#: Texts may be cut where white space follows another character, and where one of .,!? follows
-#: a letter or digit: no token spans such a place.
+#: Texts may be cut where white space follows another character, and where ASCII punctuation
+#: follows a Latin letter or digit: no token spans such a place.
 _PIECE = re.compile(
-    f"[{WHITE_SPACE}]*(?:[^{WHITE_SPACE}.,!?]*[A-Za-z0-9](?=[.,!?])|[^{WHITE_SPACE}]+)|[{WHITE_SPACE}]+"
+    f"[{WHITE_SPACE}]*+(?:[0-9A-Za-z\\xC0-\\xD6\\xD8-\\xF6\\xF8-\\xFF]++(?![^{WHITE_SPACE}!-/:-@\\[-`{{-~])"
+    f"|[^{WHITE_SPACE}]++)|[{WHITE_SPACE}]++"
 )
 
 
@@ -47,16 +48,21 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known = Remembered(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         model, code = self.tokenizer.model, "H" if self.dtype.itemsize == 2 else "I"
         found = []
         for word in words:
-            bare = word.removeprefix(" ")
-            if latin_word(bare):
-                written = as_written(bare)
-                ids = [token.id for token in model.tokenize(written if word == bare else "Ġ" + written)]
+            bare = word[1:] if word[0] in " \n" else word
+            plain = bare.isascii() and bare.isalpha()
+            if plain or latin_word(bare):
+                written = bare if plain else as_written(bare)
+                # A space belongs to the word behind it, a line feed is a token by itself.
+                ids = [token.id for token in model.tokenize("Ġ" + written if word[0] == " " else written)]
+                if word[0] == "\n":
+                    ids = self.line_feed + ids
             else:
                 ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             found.append(array(code, ids).tobytes())
@@ -65,7 +71,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [_PIECE.findall(text) for text in texts]
         known = self.known.results(set().union(*pieces))
-        return [b"".join([known[piece] for piece in text]) for text in pieces]
+        return [b"".join(map(known.__getitem__, text)) for text in pieces]
 
 
 @lru_cache(maxsize=1)
@@ -191,7 +197,7 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document: doc_id, start (ids of all documents before it), n_tokens, and ids
     as little-endian unsigned 32-bit integers, in binary."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    files = spark.read.format("binaryFile").load(path).where("length > 0")
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
