@@ -13,7 +13,6 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from threadscope.llm.common import Remembered, text_groups
+from threadscope.llm.common import Remembered, freed, text_groups
 
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -93,12 +92,6 @@ class ForcedBoundaryBpe:
         return b"".join([ids for ids, _ in found]), " ".join([text for _, text in found if text])
 
 
-@lru_cache(maxsize=1)
-def encoder_for(spec: str) -> ForcedBoundaryBpe:
-    """The encoder of this Python worker; later tasks go on with the words it remembers."""
-    return ForcedBoundaryBpe(spec)
-
-
 def read_spec(path: str) -> str:
     """The tokenizer file's content, which travels to the executors with the job."""
     with open(path, encoding="utf-8") as file:
@@ -122,7 +115,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(spec)
+        encoder = ForcedBoundaryBpe(spec)
         for batch in batches:
             for rows, group in text_groups(batch):
                 found = [encoder.encode(text) for text in group]
@@ -141,4 +134,4 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                     schema.names,
                 )
 
-    return docs.select(docs["doc_id"], docs["text"]).mapInArrow(encode, schema)
+    return docs.select(docs["doc_id"], docs["text"]).mapInArrow(freed(encode), schema)

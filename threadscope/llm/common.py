@@ -101,6 +101,17 @@ def text_groups(
         yield part.slice(start), texts[start:]
 
 
+def freed(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """`task` for `mapInArrow`, giving unused Arrow memory back when it ends. A Python worker
+    outlives its tasks, and would hold that memory while other stages need it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 class Remembered:
     """Results for words seen lately: at most `2 * size` plus those of one group of texts. Words
     that go on being used survive when the older half is forgotten."""
@@ -122,7 +133,3 @@ class Remembered:
                 unseen.append(word)
         recent.update(zip(unseen, self.make(unseen)))
         return recent
-
-    def forget(self) -> None:
-        """Free the memory: a Python worker outlives its task."""
-        self.recent, self.older = {}, {}

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.llm.common import Remembered, without
+from threadscope.llm.common import Remembered, freed, without
 from threadscope.session import materialise
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -180,7 +180,7 @@ def similar_documents(
 
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
     signed = materialise(
-        texts.mapInArrow(sign, "doc_id long, digest binary, bands array<long>"), "signatures"
+        texts.mapInArrow(freed(sign), "doc_id long, digest binary, bands array<long>"), "signatures"
     )
     classes = materialise(
         signed.where("digest is not null and doc_id is not null")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadscope.llm.common import text_groups, without
+from threadscope.llm.common import freed, text_groups, without
 from threadscope.session import materialise
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -140,7 +140,7 @@ def fit(
     )
     learning = labelled.where("not calibrates").select("text", "toxic")
     counted = materialise(
-        learning.mapInArrow(_contexts, "word string, before string, toxic int")
+        learning.mapInArrow(freed(_contexts), "word string, before string, toxic int")
         .groupBy("word", "before")
         .agg(F.max("toxic").alias("toxic"), F.max(1 - F.col("toxic")).alias("clean"))
         .groupBy("word")
@@ -214,7 +214,7 @@ def toxicity(docs: DataFrame, model: Model) -> DataFrame:
                     schema.names,
                 )
 
-    return docs.select(docs["doc_id"], docs["text"]).mapInArrow(judge, schema)
+    return docs.select(docs["doc_id"], docs["text"]).mapInArrow(freed(judge), schema)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
