@@ -18,6 +18,7 @@ from threadscope.operators.temporal import daily_activity_filled, hourly_numbers
 from threadscope.session import settled
 
 SECONDS_PER_DAY = 86400
+SECONDS_PER_HOUR = 3600
 
 
 def distinct_events(schedule: DataFrame) -> DataFrame:
@@ -213,6 +214,85 @@ def event_effect_regression(typed: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
+def event_spillover(typed: DataFrame, schedule: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Comments of every other community while events of a scheduled one are fresh, against its
+    part in all comments of that time: n_total, n_comments, expected, lift and z_score.
+
+    Comments are first counted by stretches of time that no window's edge divides: whole hours, cut
+    where an edge falls inside them. Only these counts, not comments, meet the events."""
+    events = distinct_events(schedule).where("subreddit is not null and event_utc is not null")
+    span = F.lit(window_hours * SECONDS_PER_HOUR)
+    edges = (
+        events.select(F.explode(F.array(F.col("event_utc"), F.col("event_utc") + span)).alias("edge"))
+        .groupBy(utc_hour_number("edge").alias("hour_number"))
+        .agg(F.collect_set("edge").alias("edges"))
+    )
+    last_edge = F.array_max(F.filter("edges", lambda edge: edge <= F.col("created_utc")))
+    hour_start = (F.col("hour_number") * SECONDS_PER_HOUR).cast("bigint")
+    counts = settled(
+        typed.select(*K, "created_utc", utc_hour_number("created_utc").alias("hour_number"))
+        .join(edges, "hour_number", "left")
+        .groupBy(*K, "hour_number", F.greatest(hour_start, last_edge).alias("stretch"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    ends = F.col("event_utc") + span
+    fresh = (
+        events.select(
+            F.col("subreddit").alias("event_subreddit"),
+            "event_utc",
+            F.explode(F.sequence(utc_hour_number("event_utc"), utc_hour_number(ends))).alias("hour_number"),
+        )
+        .join(counts.select("hour_number", "stretch").distinct(), "hour_number")
+        .where((F.col("stretch") >= F.col("event_utc")) & (F.col("stretch") < ends))
+        .select("event_subreddit", "hour_number", "stretch")
+        .distinct()
+    )
+    elsewhere = ~F.col("subreddit").eqNullSafe(F.col("event_subreddit"))
+    during = counts.join(fresh, ["hour_number", "stretch"]).select("event_subreddit", *K, F.lit(0).alias("n_total"), "n")
+    # The schedule is a catalog of at most a few hundred rows, and the report has a row for each of
+    # its communities and every other one.
+    scheduled = events.agg(F.collect_set("subreddit")).scalar()
+    totals = (
+        counts.groupBy(*K)
+        .agg(F.sum("n").alias("n_total"))
+        .select(F.explode(scheduled).alias("event_subreddit"), *K, "n_total", F.lit(0).alias("n"))
+    )
+    both = totals.unionByName(during).where(elsewhere).groupBy("event_subreddit", *K)
+    pairs = both.agg(F.sum("n_total").alias("n_total"), F.sum("n").alias("n_comments"))
+    # One row per community.
+    event = Window.partitionBy("event_subreddit")
+    share = F.sum("n_comments").over(event) / F.sum("n_total").over(event)
+    deviation = F.sqrt(F.col("expected") * (1 - F.col("share")))
+    return (
+        pairs.withColumn("share", share)
+        .withColumn("expected", F.col("n_total") * F.col("share"))
+        .select(
+            "event_subreddit",
+            *K,
+            "n_total",
+            "n_comments",
+            "expected",
+            F.when(F.col("expected") > 0, F.col("n_comments") / F.col("expected")).alias("lift"),
+            F.when(deviation > 0, (F.col("n_comments") - F.col("expected")) / deviation).alias("z_score"),
+        )
+    )
+
+
+EVENT_SPILLOVER_SQL = with_typed(
+    """
+SELECT event_subreddit, subreddit_id, subreddit, n_total, n_comments, n_total * share AS expected,
+       n_comments / nullif(n_total * share, 0) AS lift,
+       (n_comments - n_total * share) / nullif(sqrt(n_total * share * (1 - share)), 0) AS z_score
+FROM (SELECT *, sum(n_comments) OVER w / sum(n_total) OVER w AS share FROM counted WINDOW w AS (PARTITION BY event_subreddit))
+""",
+    "marked AS (SELECT e.subreddit AS event_subreddit, cb.subreddit_id, cb.subreddit, EXISTS (SELECT 1 FROM schedule s "
+    "WHERE s.subreddit = e.subreddit AND t >= s.event_utc AND t < s.event_utc + 24 * 3600) AS fresh "
+    "FROM cb, (SELECT DISTINCT subreddit FROM schedule) e WHERE cb.subreddit IS DISTINCT FROM e.subreddit)",
+    "counted AS (SELECT event_subreddit, subreddit_id, subreddit, count(*) AS n_total, "
+    "count(*) FILTER (WHERE fresh) AS n_comments FROM marked GROUP BY 1, 2, 3)",
+)
+
+
 _EVENT_DAILY_CTES = (
     "span AS (SELECT min(d) AS lo, max(d) AS hi FROM cb)",
     "ks AS (SELECT DISTINCT subreddit_id, subreddit FROM cb WHERE subreddit IN (SELECT subreddit FROM schedule))",

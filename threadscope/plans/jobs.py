@@ -16,6 +16,7 @@ from threadscope.operators import (
     graph,
     modeling,
     overlap,
+    people,
     quality,
     sketches,
     temporal,
@@ -280,6 +281,21 @@ def event_newcomer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which other communities gain or lose comments while a community's event is fresh."""
+    return events.event_spillover(_typed(spark, data_dir), tables.read_schedule(spark, data_dir))
+
+
+def reply_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who answers whom, how often, and whether it is returned."""
+    return people.reply_network(tables.read_comments(spark, data_dir))
+
+
+def author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's visits: how long they stay and how they move between communities."""
+    return people.author_sessions(tables.read_comments(spark, data_dir))
+
+
 def thread_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root, depth, replies and descendants of every comment in its discussion."""
     return threads.thread_trees(tables.read_comments(spark, data_dir))
