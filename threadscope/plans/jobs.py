@@ -14,6 +14,7 @@ from threadscope.operators import (
     activity,
     events,
     graph,
+    history,
     modeling,
     overlap,
     people,
@@ -361,6 +362,14 @@ def comments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.read_state(spark, path)
 
 
+def comment_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every state of each comment and the times between which it held. The archive and the rescan
+    feed are merged into the history at `path` (by default a new one in the shared folder)."""
+    path = path or fresh_path(spark, "comment_history")
+    history.merge_delivery(path, tables.read_comments(spark, data_dir), tables.read_rescans(spark, data_dir))
+    return history.read_history(spark, path)
+
+
 def partition_comments_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole archive twice into a date-partitioned table and read it back."""
     path = fresh_path(spark, "comments_by_date")
