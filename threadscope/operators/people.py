@@ -17,7 +17,7 @@ from threadscope.session import materialise
 SHARED_NAME = "[deleted]"
 
 
-def _by_a_person(latest: DataFrame) -> DataFrame:
+def by_a_person(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("author").isNotNull() & (F.col("author") != SHARED_NAME))
 
 
@@ -27,7 +27,7 @@ def reply_network(comments: DataFrame) -> DataFrame:
 
     Answers are counted per unordered pair of authors, so one grouping knows both directions."""
     latest = materialise(
-        _by_a_person(latest_versions(comments, ("id", "parent_id", "author", "subreddit"))), "authored-comments"
+        by_a_person(latest_versions(comments, ("id", "parent_id", "author", "subreddit"))), "authored-comments"
     )
     answered = latest.select(F.col("id").alias("answered_id"), F.col("author").alias("answered_author"))
     answers = (
@@ -79,7 +79,7 @@ def author_sessions(comments: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Visits are found within each hour first. One row per author and hour then says whether the hour
     goes on with an earlier visit, and with which."""
     latest = latest_versions(comments, ("id", "author", "created_utc", "subreddit"))
-    timed = _by_a_person(latest).withColumn("at", require_int64("created_utc", "created_utc"))
+    timed = by_a_person(latest).withColumn("at", require_int64("created_utc", "created_utc"))
     in_hour = Window.partitionBy("author", "hour").orderBy("at", "id")
     gap = F.lit(gap_minutes * 60)
     follows = F.col("at") - F.col("previous_at") <= gap

@@ -19,6 +19,7 @@ from threadscope.operators import (
     overlap,
     people,
     quality,
+    recommend,
     sketches,
     temporal,
     threads,
@@ -297,6 +298,11 @@ def author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.author_sessions(tables.read_comments(spark, data_dir))
 
 
+def recommend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten communities for each author that they haven't written in, by what similar authors like."""
+    return recommend.recommend_communities(tables.read_comments(spark, data_dir))
+
+
 def thread_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root, depth, replies and descendants of every comment in its discussion."""
     return threads.thread_trees(tables.read_comments(spark, data_dir))
