@@ -109,16 +109,18 @@ def test_forecast_matches_level_times_weekday_factor(spark, sf_small):
 
     daily = jobs.daily_activity_filled(spark, sf_small).toPandas()
     daily["date"] = pd.to_datetime(daily["date"])
-    last = daily["date"].max()
+    # The archive ends early on its last date.
+    last = daily["date"].max() - pd.Timedelta(days=1)
+    daily = daily[(daily.date <= last) & (daily.date > last - pd.Timedelta(days=28))]
     daily["wd"] = daily["date"].dt.isocalendar().day
+    site = daily.groupby("wd").n_comments.mean() / daily.n_comments.mean()
     expected = {}
     for (sid, name), g in daily.groupby(["subreddit_id", "subreddit"]):
-        mean = g.n_comments.mean()
         level = g[g.date > last - pd.Timedelta(days=14)].n_comments.mean()
         for ahead in range(1, 8):
             day = last + pd.Timedelta(days=ahead)
-            wd_mean = g[g.wd == day.isocalendar()[2]].n_comments.mean()
-            factor = wd_mean / mean if mean > 0 else 1.0
+            same = g[g.wd == day.isocalendar()[2]].n_comments
+            factor = (same.sum() + 100 * site[day.isocalendar()[2]]) / (g.n_comments.mean() * len(same) + 100)
             expected[(sid, name, day.date())] = level * factor
     rows = jobs.daily_activity_forecast(spark, sf_small).collect()
     assert len(rows) == len(expected)
@@ -126,31 +128,47 @@ def test_forecast_matches_level_times_weekday_factor(spark, sf_small):
         assert r.forecast_n == pytest.approx(expected[(r.subreddit_id, r.subreddit, r.date)], rel=1e-9, abs=1e-9)
 
 
-def test_forecast_beats_a_flat_mean_on_held_out_week(spark, sf_small):
+@pytest.mark.parametrize("weeks", [1, 2])
+def test_forecast_beats_the_recent_level_on_held_out_weeks(spark, sf_small, weeks):
+    import datetime as dt
+
     from pyspark.sql import functions as F
 
     from threadscope.operators.modeling import daily_activity_forecast
 
     typed = jobs._typed(spark, sf_small)
-    last = typed.agg(F.max("date")).first()[0]
-    import datetime as dt
-
-    cut = last - dt.timedelta(days=7)
-    history = typed.where(F.col("date") <= cut)
-    forecast = daily_activity_forecast(history).select("subreddit_id", "subreddit", "date", "forecast_n")
-    actual = jobs.daily_activity_filled(spark, sf_small).where(F.col("date") > cut)
-    flat = (
-        jobs.daily_activity_filled(spark, sf_small)
-        .where(F.col("date") <= cut)
-        .groupBy("subreddit_id", "subreddit")
-        .agg(F.avg("n_comments").alias("flat"))
-    )
-    joined = forecast.join(actual, ["subreddit_id", "subreddit", "date"]).join(flat, ["subreddit_id", "subreddit"])
+    cut = typed.agg(F.max("date")).first()[0] - dt.timedelta(days=1 + 7 * weeks)
+    forecast = daily_activity_forecast(typed.where(F.col("date") <= cut))
+    actual = jobs.daily_activity_filled(spark, sf_small)
+    joined = forecast.join(actual, ["subreddit_id", "subreddit", "date"])
     errors = joined.agg(
+        F.count_distinct("date").alias("n_dates"),
         F.avg(F.abs(F.col("forecast_n") - F.col("n_comments"))).alias("model"),
-        F.avg(F.abs(F.col("flat") - F.col("n_comments"))).alias("flat"),
+        F.avg(F.abs(F.col("level") - F.col("n_comments"))).alias("level"),
     ).first()
-    assert errors.model <= errors.flat * 1.25
+    assert errors.n_dates == 7 and errors.model < 0.98 * errors.level
+
+
+def test_planted_rhythms_are_recovered(spark):
+    # Made-up communities: most follow the site, some write at night and some in the morning; each
+    # has between 40 and 1,000 comments.
+    from threadscope.operators.modeling import hourly_profile_clusters
+
+    rng = np.random.default_rng(3)
+    hours = np.arange(24)
+    rhythm = {name: np.exp(2 * np.cos((hours - peak) * np.pi / 12)) for name, peak in (("day", 15), ("night", 2), ("morning", 8))}
+    rows = []
+    for name, n in (("day", 60), ("night", 8), ("morning", 8)):
+        for i in range(n):
+            drawn = rng.choice(24, size=int(rng.integers(40, 1000)), p=rhythm[name] / rhythm[name].sum())
+            rows += [(f"{name}{i}", name, int(h)) for h in drawn]
+    typed = spark.createDataFrame(rows, "subreddit_id string, subreddit string, hour int")
+    found = {}
+    for r in hourly_profile_clusters(typed, k=3).collect():
+        found.setdefault(r.subreddit, []).append(r.cluster)
+    main = {name: max(set(clusters), key=clusters.count) for name, clusters in found.items()}
+    assert len(set(main.values())) == 3
+    assert all(clusters.count(main[name]) >= 0.85 * len(clusters) for name, clusters in found.items())
 
 
 def test_profile_clusters(spark, sf_small):
