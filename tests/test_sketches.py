@@ -119,12 +119,3 @@ def test_similarity_estimates(spark, request, folder):
     strong = [p for p, j in exact.items() if j >= 0.15]
     if strong:
         assert sum(p in got for p in strong) >= 0.9 * len(strong)
-
-
-def test_band_length_follows_the_threshold():
-    from threadscope.operators.sketches import rows_per_band_for
-
-    assert rows_per_band_for(0.1, 512) == 2
-    assert rows_per_band_for(0.5, 512) > 2
-    lengths = [rows_per_band_for(j, 512) for j in (0.02, 0.1, 0.3, 0.5, 0.8)]
-    assert lengths == sorted(lengths)

@@ -8,8 +8,7 @@ costs one sketch, not a third of the data, at the reducer:
   relative error);
 * heavy hitters: the frequent-items sketch behind `approx_top_k`;
 * score quantiles: KLL sketches (exact while a group holds fewer items than `k`);
-* author-set similarity: one-permutation MinHash signatures with banded locality-sensitive
-  hashing, so only pairs that agree on a whole band are ever compared.
+* author-set similarity: one-permutation MinHash signatures, of which equal bins are counted.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from threadscope.operators.activity import K
 from threadscope.operators.overlap import pair_counts
+from threadscope.session import materialise
 
 # Separator between id and name inside one heavy-hitter item; ids never contain it.
 _ITEM_SEPARATOR = "\u0001"
@@ -118,97 +118,26 @@ def minhash_signatures(comments: DataFrame, n_bins: int = 512) -> DataFrame:
     )
 
 
-def densified_signatures(sigs: DataFrame, n_bins: int) -> DataFrame:
-    """(subreddit, values): every bin filled, empty bins borrowing from the next filled one.
-
-    An empty bin takes the value of the nearest filled bin to its right (wrapping round),
-    re-hashed with the distance, so two communities agree on it exactly when they agree
-    on that filled bin at the same distance. Each densified bin then collides with
-    probability equal to the Jaccard similarity, which makes bands of small and large
-    communities alike usable for locality-sensitive hashing.
-    """
-    filled = sigs.groupBy("subreddit").agg(
-        F.array_sort(F.collect_list(F.struct("bin", "h"))).alias("fs")
-    )
-    n = F.size("fs")
-
-    def prev_bin(k):
-        return F.when(k == 0, F.col("fs")[n - 1]["bin"] - F.lit(n_bins)).otherwise(
-            F.col("fs")[k - 1]["bin"]
-        )
-
-    def spread(k):
-        cur = F.col("fs")[k]
-        return F.transform(
-            F.sequence(prev_bin(k) + 1, cur["bin"]),
-            lambda i: F.struct(
-                F.pmod(i, F.lit(n_bins)).alias("bin"),
-                F.when(i == cur["bin"], cur["h"]).otherwise(F.xxhash64(cur["h"], cur["bin"] - i)).alias("v"),
-            ),
-        )
-
-    dense = F.array_sort(F.flatten(F.transform(F.sequence(F.lit(0), n - 1), spread)))
-    return filled.select("subreddit", F.transform(dense, lambda e: e["v"]).alias("values"))
-
-
-def rows_per_band_for(min_jaccard: float, n_bins: int, margin: float = 0.05) -> int:
-    """The longest band that still finds pairs at `min_jaccard + margin` with 99% chance.
-
-    A pair with similarity J shares a given band of r bins with probability about J**r, so
-    with n_bins / r bands it becomes a candidate with probability 1 - (1 - J**r)**(n/r).
-    Longer bands mean fewer false candidates; the default threshold of 0.1 gives r = 2.
-    """
-    target = min(1.0, min_jaccard + margin)
-    for r in range(8, 0, -1):
-        bands = n_bins // r
-        if bands and 1.0 - (1.0 - target**r) ** bands >= 0.99:
-            return r
-    return 1
-
-
-def approx_subreddit_similarity(
-    comments: DataFrame,
-    min_jaccard: float = 0.1,
-    n_bins: int = 512,
-    rows_per_band: int | None = None,
-) -> DataFrame:
+def approx_subreddit_similarity(comments: DataFrame, min_jaccard: float = 0.1, n_bins: int = 512) -> DataFrame:
     """Estimated Jaccard similarity of author sets for pairs of community names.
 
-    Densified signatures are cut into bands of `rows_per_band` bins; two communities
-    become candidates when a whole band agrees, which happens with probability about
-    J**rows_per_band per band. Candidate pairs come from the same split self-join as the
-    exact overlap, so a band value shared by very many communities is spread over several
-    tasks. Each candidate is scored on its plain one-permutation signature: bins with the
-    same minimum over bins filled in either, which stays accurate for small communities.
-    """
-    if rows_per_band is None:
-        rows_per_band = rows_per_band_for(min_jaccard, n_bins)
-    sigs = minhash_signatures(comments, n_bins)
-    dense = densified_signatures(sigs, n_bins)
-    n_bands = n_bins // rows_per_band
-    bands = dense.select(
-        "subreddit",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(n_bands - 1)),
-                lambda j: F.slice(F.col("values"), j * rows_per_band + 1, rows_per_band),
-            )
-        ).alias("band", "band_values"),
-    )
-    keyed = bands.select(
-        "subreddit", F.xxhash64(F.col("band"), F.col("band_values")).alias("bucket")
-    ).distinct()
-    candidates = pair_counts(keyed, "bucket", "subreddit").select("subreddit_a", "subreddit_b")
-    plain = sigs.groupBy("subreddit").agg(F.collect_list("h").alias("hs"))
-    sig_a = plain.select(F.col("subreddit").alias("subreddit_a"), F.col("hs").alias("ha"))
-    sig_b = plain.select(F.col("subreddit").alias("subreddit_b"), F.col("hs").alias("hb"))
-    scored = candidates.join(sig_a, "subreddit_a").join(sig_b, "subreddit_b")
-    bins_a = F.transform("ha", lambda h: F.pmod(h, F.lit(n_bins)))
-    bins_b = F.transform("hb", lambda h: F.pmod(h, F.lit(n_bins)))
-    matches = F.size(F.array_intersect("ha", "hb"))
-    filled = F.size(F.array_union(bins_a, bins_b))
+    The estimate is the part of two signatures' bins that hold the same minimum, among bins filled
+    in either. Equal minima are counted by the same split self-join as the exact overlap. It meets at
+    most `n_bins` authors per community, whatever the size of the archive, and a minimum shared by
+    very many communities is spread over several tasks."""
+    sigs = materialise(minhash_signatures(comments, n_bins), "signatures")
+    matches = pair_counts(sigs.select("subreddit", "h"), "h", "subreddit")
+    filled = sigs.groupBy("subreddit").agg(F.collect_list("bin").alias("bins"))
+    filled_a = filled.select(F.col("subreddit").alias("subreddit_a"), F.col("bins").alias("bins_a"))
+    filled_b = filled.select(F.col("subreddit").alias("subreddit_b"), F.col("bins").alias("bins_b"))
+    # The larger signature alone rules most pairs out before their bins are compared.
+    either = F.size(F.array_union("bins_a", "bins_b"))
+    possible = F.col("n") >= min_jaccard * F.greatest(F.size("bins_a"), F.size("bins_b"))
     return (
-        scored.select("subreddit_a", "subreddit_b", (matches / filled).alias("jaccard_est"))
+        matches.join(filled_a, "subreddit_a")
+        .join(filled_b, "subreddit_b")
+        .where(possible)
+        .select("subreddit_a", "subreddit_b", (F.col("n") / either).alias("jaccard_est"))
         .where(F.col("jaccard_est") >= min_jaccard)
     )
 
