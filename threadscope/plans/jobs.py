@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadscope.operators import (
     activity,
+    erasure,
     events,
     graph,
     history,
@@ -376,6 +377,16 @@ def comment_history(spark: SparkSession, data_dir: str, path: str | None = None)
     return history.read_history(spark, path)
 
 
+def erase_withdrawn_content(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the archive without withdrawn texts and names to the new folder `path` (by default in
+    the shared folder) and read it back. The old archive, which still holds them, is not touched:
+    whoever owns it points readers to the new one and removes it."""
+    path = path or fresh_path(spark, "erased_comments")
+    comments = tables.read_comments(spark, data_dir)
+    erasure.erase_withdrawn_content(comments, tables.read_rescans(spark, data_dir)).write.parquet(path)
+    return spark.read.schema(comments.schema).parquet(path)
+
+
 def partition_comments_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole archive twice into a date-partitioned table and read it back."""
     path = fresh_path(spark, "comments_by_date")
