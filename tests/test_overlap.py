@@ -67,6 +67,28 @@ def test_no_cartesian_product_in_plan(spark, sf_small):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_pairs_are_shuffled_by_number_and_once(spark, sf_small):
+    # As with a catalog of communities too large for Spark to broadcast by itself.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.subreddit_overlap_jaccard(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning(_a#" in plan
+    assert "hashpartitioning(subreddit_a#" not in plan and "hashpartitioning(subreddit_b#" not in plan
+
+
+def test_join_tasks_are_cut_by_pairs(spark, monkeypatch):
+    # Made-up memberships: few rows, many pairs.
+    members = spark.range(400).select(F.lit("wide").alias("author"), F.format_string("c%03d", "id").alias("subreddit"))
+    monkeypatch.setattr(overlap, "PAIRS_PER_TASK", 1000)
+    pairs = overlap.pair_counts(members, "author", "subreddit", block_size=16)
+    assert "_slice#" in (plan := pairs._jdf.queryExecution().executedPlan().toString())
+    assert ", 80), REPARTITION_BY_NUM" in plan
+    assert pairs.count() == 400 * 399 // 2
+
+
 def test_new_pair_counts_add_up_to_the_whole(spark):
     # Made-up memberships arriving in two rounds, with one wide author.
     first = [("w", f"c{i:02d}") for i in range(0, 30, 2)] + [("u", "c01"), ("u", "c02"), ("v", "c03")]

@@ -10,7 +10,8 @@ counted (a key holds at most one row per community, so that window is bounded),
 more than `block_size` memberships is cut into slices by a hash of the community on one
 side, and the other side is replicated once per slice. Every pair is still produced
 exactly once, just spread over `ceil(k / block_size)` tasks, and counted right after the
-join with a partial aggregate. Nothing is capped or sampled.
+join with a partial aggregate. Nothing is capped or sampled. Communities are numbered for the
+join and named again at its end, and its tasks are cut by the pairs they form.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadscope.operators.sql_common import with_typed
+from threadscope.session import materialise
 
 # Default score threshold of the project's shared-author report.
 SCORE_THRESHOLD = 100
 # Memberships per join slice; a key wider than this is split over several tasks.
 BLOCK_SIZE = 512
+# Pairs that one task of the join forms and counts, on average.
+PAIRS_PER_TASK = 2_000_000
 
 
 def counted_rows(typed: DataFrame, score_threshold: int | None) -> DataFrame:
@@ -58,6 +62,7 @@ def pair_counts(
     appear.
     """
     apart = [by] if by else []
+    members, names = numbered(members, item)
     sized = members.withColumn("_width", F.count(F.lit(1)).over(Window.partitionBy(*apart, key)))
     # A key with one member forms no pair; most authors comment in a single community.
     sized = sized.where(F.col("_width") >= 2).withColumn(
@@ -66,19 +71,46 @@ def pair_counts(
     left = sized.select(
         *apart,
         key,
-        F.col(item).alias("subreddit_a"),
-        F.pmod(F.xxhash64(item), F.col("_slices")).cast("int").alias("_slice"),
+        F.col("_number").alias("_a"),
+        F.pmod(F.xxhash64("_number"), F.col("_slices")).cast("int").alias("_slice"),
         *([(1 / (F.col("_width") - 1)).alias("_share")] if shares else []),
     )
     right = sized.select(
         *apart,
         key,
-        F.col(item).alias("subreddit_b"),
+        F.col("_number").alias("_b"),
         F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
     )
-    joined = left.join(right, [*apart, key, "_slice"]).where(F.col("subreddit_a") > F.col("subreddit_b"))
+    # Memberships are few and short beside the pairs they form, so tasks are cut by pairs: by bytes
+    # read, a handful of tasks would have to hold the counts of all.
+    formed = sized.agg(F.sum(F.col("_width") - 1)).first()[0] or 0
+    n_tasks = max(1, -(-formed // (2 * PAIRS_PER_TASK)))
+    if n_tasks > 1:
+        left, right = (side.repartition(n_tasks, *apart, key, "_slice") for side in (left, right))
+    joined = left.join(right, [*apart, key, "_slice"]).where(F.col("_a") > F.col("_b"))
     counted = F.sum("_share") if shares else F.count(F.lit(1))
-    return joined.groupBy(*apart, "subreddit_a", "subreddit_b").agg(counted.alias("n"))
+    pairs = joined.groupBy(*apart, "_a", "_b").agg(counted.alias("n"))
+    return named_pairs(pairs, names, item).select(*apart, "subreddit_a", "subreddit_b", "n")
+
+
+def numbered(members: DataFrame, item: str) -> tuple[DataFrame, DataFrame]:
+    """`members` with a `_number` in place of the item, and the table (item, `_number`).
+
+    Numbers rise with the names in binary order, so pairs can be oriented, grouped and shuffled by
+    them: there are far more pairs than names, and two numbers take a fraction of two names."""
+    members = materialise(members, "memberships")
+    ordered = members.select(item).where(F.col(item).isNotNull()).distinct().orderBy(item)
+    names = materialise(ordered.withColumn("_number", F.monotonically_increasing_id()), "numbered-names")
+    return members.join(names, item, "left").drop(item), names
+
+
+def named_pairs(pairs: DataFrame, names: DataFrame, item: str) -> DataFrame:
+    """`pairs` of numbers (`_a`, `_b`) with the names `subreddit_a` and `subreddit_b`."""
+    # One short row per community: sending it to every task spares a shuffle of all pairs.
+    for side in ("a", "b"):
+        side_names = names.select(F.col("_number").alias(f"_{side}"), F.col(item).alias(f"subreddit_{side}"))
+        pairs = pairs.join(F.broadcast(side_names), f"_{side}")
+    return pairs.drop("_a", "_b")
 
 
 def new_pair_counts(
@@ -165,8 +197,9 @@ def subreddit_overlap_jaccard(
     size_a = sizes.select(F.col("subreddit").alias("subreddit_a"), F.col("size").alias("n_a"))
     size_b = sizes.select(F.col("subreddit").alias("subreddit_b"), F.col("size").alias("n_b"))
     return (
-        pairs.join(size_a, "subreddit_a")
-        .join(size_b, "subreddit_b")
+        # One row per community, so the pairs need no shuffle of their own.
+        pairs.join(F.broadcast(size_a), "subreddit_a")
+        .join(F.broadcast(size_b), "subreddit_b")
         .select(
             "subreddit_a",
             "subreddit_b",
