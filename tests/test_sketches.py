@@ -119,3 +119,12 @@ def test_similarity_estimates(spark, request, folder):
     strong = [p for p, j in exact.items() if j >= 0.15]
     if strong:
         assert sum(p in got for p in strong) >= 0.9 * len(strong)
+
+
+def test_pairs_without_enough_equal_minima_are_dropped_before_bins_are_joined(spark):
+    # Made-up signatures: "a" fills 4 bins, "b" 10 and "c" 4.
+    sizes = {"a": 4, "b": 10, "c": 4}
+    sigs = spark.createDataFrame([(s, i, i) for s, n in sizes.items() for i in range(n)], "subreddit string, bin int, h long")
+    matches = spark.createDataFrame([("b", "a", 4), ("c", "a", 2), ("c", "b", 5)], "subreddit_a string, subreddit_b string, n long")
+    possible = sketches.possible_pairs(matches, sigs, 0.5)
+    assert sorted(map(tuple, possible.collect())) == [("c", "a", 2), ("c", "b", 5)]

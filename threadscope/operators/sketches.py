@@ -130,18 +130,29 @@ def approx_subreddit_similarity(comments: DataFrame, min_jaccard: float = 0.1, n
     filled = sigs.groupBy("subreddit").agg(F.collect_list("bin").alias("bins"))
     filled_a = filled.select(F.col("subreddit").alias("subreddit_a"), F.col("bins").alias("bins_a"))
     filled_b = filled.select(F.col("subreddit").alias("subreddit_b"), F.col("bins").alias("bins_b"))
-    # The larger signature alone rules most pairs out before their bins are compared.
     either = F.size(F.array_union("bins_a", "bins_b"))
-    possible = F.col("n") >= min_jaccard * F.greatest(F.size("bins_a"), F.size("bins_b"))
     return (
-        matches.join(filled_a, "subreddit_a")
+        possible_pairs(matches, sigs, min_jaccard)
+        .join(filled_a, "subreddit_a")
         .join(filled_b, "subreddit_b")
-        .where(possible)
         .select("subreddit_a", "subreddit_b", (F.col("n") / either).alias("jaccard_est"))
         .where(F.col("jaccard_est") >= min_jaccard)
     )
 
 
+def possible_pairs(matches: DataFrame, sigs: DataFrame, min_jaccard: float) -> DataFrame:
+    """The rows of `matches` (subreddit_a, subreddit_b, n equal minima) that can reach `min_jaccard`.
+
+    The number of bins in the larger signature alone rules most pairs out, so only the others ever
+    carry their lists of bins through a join."""
+    sizes = sigs.groupBy("subreddit").agg(F.count(F.lit(1)).alias("size"))
+    for side in ("a", "b"):
+        # One short row per community.
+        side_sizes = sizes.select(F.col("subreddit").alias(f"subreddit_{side}"), F.col("size").alias(f"_{side}"))
+        matches = matches.join(F.broadcast(side_sizes), f"subreddit_{side}")
+    return matches.where(F.col("n") >= min_jaccard * F.greatest("_a", "_b")).select("subreddit_a", "subreddit_b", "n")
+
+
 APPROX_DISTINCT_EXACT_SQL = (
     "SELECT subreddit_id, subreddit, count(DISTINCT author) AS n_authors FROM comments GROUP BY 1, 2"
 )
