@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tests.test_activity import GOLDEN, GOLDEN_SCHEMA
-from threadscope.operators import overlap
+from threadscope.operators import overlap, pair_tally
 from threadscope.plans import jobs
 from threadscope.sources.tables import typed_comments
 
@@ -75,7 +78,8 @@ def test_pairs_are_shuffled_by_number_and_once(spark, sf_small):
         plan = jobs.subreddit_overlap_jaccard(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    assert "hashpartitioning(_a#" in plan
+    # Communities meet by slices of numbers; the pairs themselves are never shuffled.
+    assert "REPARTITION_BY_NUM" in plan and "MapInArrow" in plan and "hashpartitioning(_a#" not in plan
     assert "hashpartitioning(subreddit_a#" not in plan and "hashpartitioning(subreddit_b#" not in plan
 
 
@@ -102,3 +106,21 @@ def test_new_pair_counts_add_up_to_the_whole(spark):
     total = old_pairs.unionByName(gained).groupBy("subreddit_a", "subreddit_b").sum("n")
     direct = overlap.pair_counts(everything, "author", "subreddit")
     assert sorted(map(tuple, total.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_pair_counts_merge_over_many_chunks(spark, monkeypatch):
+    # Made-up memberships: every author in a third of 60 communities, so each pair recurs many times.
+    ids = spark.range(60 * 90).select((F.col("id") % 60).alias("c"), (F.col("id") / 60).cast("int").alias("a"))
+    members = ids.where("(c + a) % 3 = 0").select(
+        F.format_string("u%02d", "a").alias("author"), F.format_string("c%02d", "c").alias("subreddit")
+    )
+    lists = members.groupBy("author").agg(F.collect_set("subreddit").alias("own")).collect()
+    expected = Counter((x, y) for _, own in lists for x in own for y in own if x > y)
+    task = pair_tally.tally(60, weighted=False, by=None)
+    monkeypatch.setattr(pair_tally, "CHUNK", 100)
+    numbers = [sorted(int(name[1:]) for name in own) for _, own in lists]
+    batch = pa.RecordBatch.from_pydict({"_own": pa.array(numbers), "_part": pa.array(numbers)})
+    counted = {(f"c{r['_a']:02d}", f"c{r['_b']:02d}"): r["n"] for out in task([batch]) for r in out.to_pylist()}
+    assert counted == expected
+    found = {(r.subreddit_a, r.subreddit_b): r.n for r in overlap.pair_counts(members, "author", "subreddit").collect()}
+    assert found == expected

@@ -2,31 +2,31 @@
 
 A membership is a distinct (author, community name) pair. Two communities overlap by the
 authors holding a membership in both, found by a self-join of memberships on the author.
-An author in k communities yields k(k-1)/2 pairs, so a placeholder author or a bot present
-in most communities would put millions of pairs into the one task that owns its join key.
-
-`pair_counts` therefore splits wide keys before the join: each key's memberships are
-counted (a key holds at most one row per community, so that window is bounded), a key with
-more than `block_size` memberships is cut into slices by a hash of the community on one
-side, and the other side is replicated once per slice. Every pair is still produced
-exactly once, just spread over `ceil(k / block_size)` tasks, and counted right after the
-join with a partial aggregate. Nothing is capped or sampled. Communities are numbered for the
-join and named again at its end, and its tasks are cut by the pairs they form.
+An author in k communities yields k(k-1)/2 pairs, so there are far more pairs than memberships.
+
+`pair_counts` therefore never shuffles pairs. Communities are dealt into slices, one per task, and
+an author's list of communities goes once to every slice that holds one of them. The slice's task
+forms the pairs of its own communities and counts them to the end. A placeholder account or a bot
+present in most communities is spread over all slices that way. Nothing is capped or sampled.
+Communities are numbered for this and named again at its end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadscope.operators.pair_tally import tally
 from threadscope.operators.sql_common import with_typed
 from threadscope.session import materialise
 
 # Default score threshold of the project's shared-author report.
 SCORE_THRESHOLD = 100
-# Memberships per join slice; a key wider than this is split over several tasks.
+# Memberships that meet in one row or join slice; a key wider than this is split.
 BLOCK_SIZE = 512
-# Pairs that one task of the join forms and counts, on average.
+# Different pairs whose counts one task holds, on average.
 PAIRS_PER_TASK = 2_000_000
 
 
@@ -61,31 +61,53 @@ def pair_counts(
     item first (binary, i.e. code-point order), so self-pairs and mirror images never
     appear.
     """
-    apart = [by] if by else []
+    pairs, names = numbered_pair_counts(members, key, item, block_size, shares, by)
+    return named_pairs(pairs, names, item).select(*([by] if by else []), "subreddit_a", "subreddit_b", "n")
+
+
+def numbered_pair_counts(
+    members: DataFrame,
+    key: str,
+    item: str,
+    block_size: int = BLOCK_SIZE,
+    shares: bool = False,
+    by: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """`pair_counts` by number, (`_a` > `_b`, n), and the table (item, `_number`) that names them."""
+    keys = [by, key] if by else [key]
     members, names = numbered(members, item)
-    sized = members.withColumn("_width", F.count(F.lit(1)).over(Window.partitionBy(*apart, key)))
-    # A key with one member forms no pair; most authors comment in a single community.
-    sized = sized.where(F.col("_width") >= 2).withColumn(
-        "_slices", F.greatest(F.lit(1), F.ceil(F.col("_width") / F.lit(block_size))).cast("int")
-    )
-    left = sized.select(
-        *apart,
-        key,
-        F.col("_number").alias("_a"),
-        F.pmod(F.xxhash64("_number"), F.col("_slices")).cast("int").alias("_slice"),
-        *([(1 / (F.col("_width") - 1)).alias("_share")] if shares else []),
-    )
-    right = sized.select(
-        *apart,
-        key,
-        F.col("_number").alias("_b"),
-        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
+    # A list holds at most one number per item.
+    lists = members.dropna(subset=keys).groupBy(*keys).agg(
+        F.collect_list("_number").alias("_items"), F.count(F.lit(1)).alias("_width")
     )
-    left, right = cut_by_pairs(sized, left, right, [*apart, key, "_slice"])
-    joined = left.join(right, [*apart, key, "_slice"]).where(F.col("_a") > F.col("_b"))
-    counted = F.sum("_share") if shares else F.count(F.lit(1))
-    pairs = joined.groupBy(*apart, "_a", "_b").agg(counted.alias("n"))
-    return named_pairs(pairs, names, item).select(*apart, "subreddit_a", "subreddit_b", "n")
+    # A key with one member forms no pair; most authors comment in a single community.
+    lists = materialise(lists.where(F.col("_width") >= 2), "shared-keys")
+    n_items = names.count()
+    n_slices = _slices(lists, n_items, apart=by is not None)
+
+    def slice_of(number: Column) -> Column:
+        return F.pmod(number, F.lit(n_slices)).cast("int")
+
+    dealt = lists.select("*", F.explode(F.array_distinct(F.transform("_items", slice_of))).alias("_slice"))
+    own = F.filter("_items", lambda number: slice_of(number) == F.col("_slice"))
+    starts = F.sequence(F.lit(1), F.size("_items"), F.lit(block_size))
+    parts = F.transform(starts, lambda start: F.slice("_items", start, F.lit(block_size)))
+    share = [(1 / (F.col("_width") - 1)).alias("_share")] if shares else []
+    sent = dealt.select(*keys[:-1], *share, "_slice", own.alias("_own"), F.explode(parts).alias("_part"))
+    kept_apart = f"{by} {members.schema[by].dataType.simpleString()}, " if by else ""
+    schema = f"{kept_apart}_a bigint, _b bigint, n {'double' if shares else 'bigint'}"
+    count = tally(n_items, weighted=shares, by=by)
+    return sent.repartitionById(n_slices, "_slice").mapInArrow(count, schema), names
+
+
+def _slices(lists: DataFrame, n_items: int, apart: bool) -> int:
+    """How many tasks it takes to hold the counts of all pairs that occur in `lists`."""
+    width = F.col("_width").cast("double")
+    different = lists.agg(F.sum(width * (width - 1) / 2)).first()[0] or 0
+    if not apart:
+        # However many keys there are, they share no more pairs than the items form.
+        different = min(different, n_items * (n_items - 1) / 2)
+    return max(1, math.ceil(different / PAIRS_PER_TASK))
 
 
 def cut_by_pairs(
@@ -105,11 +127,18 @@ def cut_by_pairs(
 def numbered(members: DataFrame, item: str) -> tuple[DataFrame, DataFrame]:
     """`members` with a `_number` in place of the item, and the table (item, `_number`).
 
-    Numbers rise with the names in binary order, so pairs can be oriented, grouped and shuffled by
+    Numbers count from 0 without gaps and rise with the names in binary order, so pairs can be oriented, grouped and shuffled by
     them: there are far more pairs than names, and two numbers take a fraction of two names."""
     members = materialise(members, "memberships")
     ordered = members.select(item).where(F.col(item).isNotNull()).distinct().orderBy(item)
-    names = materialise(ordered.withColumn("_number", F.monotonically_increasing_id()), "numbered-names")
+    placed = ordered.select(item, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"))
+    placed = materialise(placed, "ordered-names")
+    parts = placed.groupBy("_part").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    # One row per partition of the sorted names: what the partitions before it hold.
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    offsets = parts.select("_part", (before - F.col("_first")).alias("_offset"))
+    numbers = placed.join(F.broadcast(offsets), "_part").select(item, (F.col("_id") + F.col("_offset")).alias("_number"))
+    names = materialise(numbers, "numbered-names")
     return members.join(names, item, "left").drop(item), names
 
 
@@ -166,10 +195,11 @@ def new_pair_counts(
 
 def subreddit_overlap(typed: DataFrame, score_threshold: int | None = SCORE_THRESHOLD) -> DataFrame:
     """Per pair of names, authors with a comment above the threshold in each; largest first."""
-    pairs = pair_counts(memberships(typed, score_threshold), "author", "subreddit")
-    return pairs.select(F.col("n").alias("n_authors"), "subreddit_a", "subreddit_b").orderBy(
-        F.desc("n_authors"), "subreddit_a", "subreddit_b"
-    )
+    pairs, names = numbered_pair_counts(memberships(typed, score_threshold), "author", "subreddit")
+    # Stored, because a sort reads its input twice. Numbers order like names and compare faster.
+    pairs = materialise(pairs, "shared-authors").withColumns({"_greater": F.col("_a"), "_smaller": F.col("_b")})
+    named = named_pairs(pairs, names, "subreddit").orderBy(F.desc("n"), "_greater", "_smaller")
+    return named.select(F.col("n").alias("n_authors"), "subreddit_a", "subreddit_b")
 
 
 def subreddit_overlap_all(typed: DataFrame) -> DataFrame:
