@@ -124,3 +124,18 @@ def test_pair_counts_merge_over_many_chunks(spark, monkeypatch):
     assert counted == expected
     found = {(r.subreddit_a, r.subreddit_b): r.n for r in overlap.pair_counts(members, "author", "subreddit").collect()}
     assert found == expected
+
+
+def test_closest_items_are_the_first_of_all_pairs(spark):
+    # Made-up memberships with many ties.
+    members = spark.createDataFrame(
+        [(f"u{a}", f"c{c:02d}") for a in range(40) for c in range(20) if (a * c + a) % 7 < 3], "author string, subreddit string"
+    )
+    counted: dict[str, list[tuple[int, str]]] = {}
+    for x, y, n in overlap.pair_counts(members, "author", "subreddit").collect():
+        counted.setdefault(x, []).append((-n, y))
+        counted.setdefault(y, []).append((-n, x))
+    expected = {(name, other, -n) for name, pairs in counted.items() for n, other in sorted(pairs)[:4]}
+    closest = overlap.closest_items(members, "author", "subreddit", 4)
+    assert "MapInArrow" in (plan := closest._jdf.queryExecution().executedPlan().toString()) and "Window" not in plan
+    assert sorted(map(tuple, closest.collect())) == sorted(expected)

@@ -72,8 +72,12 @@ def numbered_pair_counts(
     block_size: int = BLOCK_SIZE,
     shares: bool = False,
     by: str | None = None,
+    closest: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """`pair_counts` by number, (`_a` > `_b`, n), and the table (item, `_number`) that names them."""
+    """`pair_counts` by number, (`_a` > `_b`, n), and the table (item, `_number`) that names them.
+
+    With `closest`, pairs are listed from both ends, and for each `_a` only that many: those with the
+    greatest n, and of equal ones those whose `_b` comes first by name."""
     keys = [by, key] if by else [key]
     members, names = numbered(members, item)
     # A list holds at most one number per item.
@@ -96,7 +100,7 @@ def numbered_pair_counts(
     sent = dealt.select(*keys[:-1], *share, "_slice", own.alias("_own"), F.explode(parts).alias("_part"))
     kept_apart = f"{by} {members.schema[by].dataType.simpleString()}, " if by else ""
     schema = f"{kept_apart}_a bigint, _b bigint, n {'double' if shares else 'bigint'}"
-    count = tally(n_items, weighted=shares, by=by)
+    count = tally(n_items, weighted=shares, by=by, closest=closest)
     return sent.repartitionById(n_slices, "_slice").mapInArrow(count, schema), names
 
 
@@ -110,6 +114,13 @@ def _slices(lists: DataFrame, n_items: int, apart: bool) -> int:
     return max(1, math.ceil(different / PAIRS_PER_TASK))
 
 
+def closest_items(members: DataFrame, key: str, item: str, k: int) -> DataFrame:
+    """The k items that share most keys with each item: (subreddit_a, subreddit_b, n). The other
+    pairs never leave the tasks that count them."""
+    pairs, names = numbered_pair_counts(members, key, item, closest=k)
+    return named_pairs(pairs, names, item).select("subreddit_a", "subreddit_b", "n")
+
+
 def cut_by_pairs(
     sized: DataFrame, left: DataFrame, right: DataFrame, on: list[str]
 ) -> tuple[DataFrame, DataFrame]:

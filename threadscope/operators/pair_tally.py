@@ -48,8 +48,19 @@ def _summed(codes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return codes[first], np.add.reduceat(values[order], first)
 
 
-def _pairs(own: pa.ListArray, others: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Every number of `own` with each smaller one of `others` in the same row: rows, a, b."""
+def _closest(codes: np.ndarray, sums: np.ndarray, n_items: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of each number's pairs only the k with the greatest sums; the smaller partner wins a tie."""
+    order = np.lexsort((codes, -sums, codes // n_items))
+    a = codes[order] // n_items
+    kept = order[np.arange(len(a)) - np.searchsorted(a, a) < k]
+    return codes[kept], sums[kept]
+
+
+def _pairs(
+    own: pa.ListArray, others: pa.ListArray, both_ways: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Every number of `own` with each smaller one of `others` in the same row, or with each other
+    one if `both_ways`: rows, a, b."""
     length = lambda lists: pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
     a, b = own.flatten().to_numpy(), others.flatten().to_numpy()
     n_others = length(others)
@@ -63,16 +74,19 @@ def _pairs(own: pa.ListArray, others: pa.ListArray) -> Iterator[tuple[np.ndarray
         some = n[start:stop]
         place = np.arange(some.sum()) + np.repeat(first[start:stop] - (np.cumsum(some) - some), some)
         left, right = np.repeat(a[start:stop], some), b[place]
-        kept = left > right
+        kept = left != right if both_ways else left > right
         yield np.repeat(row[start:stop], some)[kept], left[kept], right[kept]
         start = stop
 
 
-def tally(n_items: int, weighted: bool, by: str | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def tally(
+    n_items: int, weighted: bool, by: str | None, closest: int | None = None
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function for `mapInArrow` that counts the pairs of a whole task: (`by`, `_a`, `_b`, n).
 
     Rows hold the lists `_own` and `_part` of numbers below `n_items`, and with `weighted` the
-    `_share` that a pair of the row counts."""
+    `_share` that a pair of the row counts. With `closest`, pairs are counted from both ends, and
+    only that many are returned for each `_a`: those that count most."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies: dict[object, _Tally] = {}
@@ -82,12 +96,15 @@ def tally(n_items: int, weighted: bool, by: str | None) -> Callable[[Iterable[pa
                 rows = batch.filter(pc.equal(values, value)) if by else batch
                 held = tallies.setdefault(value, _Tally(weighted))
                 shares = rows.column("_share").to_numpy() if weighted else None
-                for row, a, b in _pairs(rows.column("_own"), rows.column("_part")):
+                for row, a, b in _pairs(rows.column("_own"), rows.column("_part"), closest is not None):
                     held.add(a * n_items + b, shares[row] if weighted else None)
         for value, held in tallies.items():
             held.count()
-            for start in range(0, len(held.codes), 100_000):
-                codes, sums = held.codes[start : start + 100_000], held.sums[start : start + 100_000]
+            all_codes, all_sums = held.codes, held.sums
+            if closest is not None:
+                all_codes, all_sums = _closest(all_codes, all_sums, n_items, closest)
+            for start in range(0, len(all_codes), 100_000):
+                codes, sums = all_codes[start : start + 100_000], all_sums[start : start + 100_000]
                 found = {"_a": codes // n_items, "_b": codes % n_items, "n": sums}
                 apart = {by: pa.repeat(value, len(codes))} if by else {}
                 yield pa.RecordBatch.from_pydict(apart | {name: pa.array(x) for name, x in found.items()})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadscope.operators.overlap import pair_counts
+from threadscope.operators.overlap import closest_items
 from threadscope.operators.people import by_a_person
 from threadscope.session import materialise
 
@@ -47,12 +47,8 @@ def suggestions(members: DataFrame, names: DataFrame, k: int) -> DataFrame:
     A community's score adds up, over those the author writes in, the part of their authors who
     also write in the suggested one."""
     popularity = materialise(_popularity(members, names), "community-authors")
-    pairs = materialise(pair_counts(members, "author", "subreddit"), "shared-authors")
-    both = pairs.select("subreddit_a", "subreddit_b", "n").union(pairs.select("subreddit_b", "subreddit_a", "n"))
-    closest = Window.partitionBy("subreddit_a").orderBy(F.desc("n"), "subreddit_b")
     neighbours = (
-        both.withColumn("_place", F.row_number().over(closest))
-        .where(F.col("_place") <= NEIGHBOURS)
+        closest_items(members, "author", "subreddit", NEIGHBOURS)
         .groupBy(F.col("subreddit_a").alias("subreddit"))
         .agg(F.collect_list(F.struct(F.col("subreddit_b").alias("subreddit"), "n")).alias("near"))
     )
