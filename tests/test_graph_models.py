@@ -7,6 +7,7 @@ import pytest
 
 from threadscope.operators import graph
 from threadscope.plans import jobs
+from threadscope.session import materialise
 
 
 def _pairs(spark, data_dir, threshold=100):
@@ -192,3 +193,21 @@ def test_components_match_expected_sql(spark, request, folder):
 
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(jobs.overlap_components(spark, data_dir), data_dir, graph.OVERLAP_COMPONENTS_SQL)
+
+
+def test_known_clusters_vote_once(spark, monkeypatch):
+    # Made-up graph: a and b keep their clusters; c, d and e decide, e only through d.
+    pairs = [("a", "c", 2.0), ("b", "c", 1.0), ("b", "d", 3.0), ("c", "d", 1.0), ("d", "e", 1.0), ("a", "b", 9.0)]
+    edges = spark.createDataFrame(pairs + [(y, x, w) for x, y, w in pairs], "src string, dst string, weight double")
+    known = spark.createDataFrame([("a", "A"), ("b", "B")], "subreddit string, cluster string")
+    stored = {}
+
+    def store(frame, name):
+        stored[name] = materialise(frame, name)
+        return stored[name]
+
+    monkeypatch.setattr(graph, "materialise", store)
+    found = {r.subreddit: r.cluster for r in graph.label_propagation(edges, known).collect()}
+    assert found == {"a": "A", "b": "B", "c": "A", "d": "B", "e": "B"}
+    # What every round reads: edges between communities that still decide.
+    assert {(r.src, r.dst) for r in stored["cluster-edges"].collect()} == {("c", "d"), ("d", "c"), ("d", "e"), ("e", "d")}

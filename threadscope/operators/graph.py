@@ -150,20 +150,22 @@ def label_propagation(
     if known is not None:
         # Only the other nodes need their neighbours' votes.
         edges = edges.join(known, F.col("dst") == F.col("subreddit"), "left_anti")
+    fixed = None
+    if known is not None:
+        # Known nodes vote alike in every round, so their many edges are added up only once.
+        votes = edges.join(known.withColumnRenamed("subreddit", "src"), "src")
+        fixed = materialise(votes.groupBy("dst", "cluster").agg(F.sum("weight").alias("weight")), "known-votes")
+    others = edges.select(F.col("dst").alias("subreddit")).distinct().withColumn("cluster", F.col("subreddit"))
+    if known is not None:
+        edges = edges.join(known, F.col("src") == F.col("subreddit"), "left_anti")
     edges = materialise(edges, "cluster-edges")
     # A checkpoint would keep the planner's estimate of the labels' size, which is squared with
     # every round until its digits fill the memory; a stored table has its real size.
-    labels = materialise(
-        edges.select(F.col("dst").alias("subreddit")).distinct().withColumn("cluster", F.col("subreddit")),
-        "cluster-labels",
-    )
+    labels = materialise(others, "cluster-labels")
     for i in range(max_rounds):
-        everyone = labels if known is None else labels.unionByName(known)
-        votes = (
-            edges.join(everyone.withColumnRenamed("subreddit", "src"), "src")
-            .groupBy(F.col("dst").alias("subreddit"), "cluster")
-            .agg(F.round(F.sum("weight"), 9).alias("_w"))
-        )
+        votes = edges.join(labels.withColumnRenamed("subreddit", "src"), "src").select("dst", "cluster", "weight")
+        votes = votes if fixed is None else votes.unionByName(fixed)
+        votes = votes.groupBy(F.col("dst").alias("subreddit"), "cluster").agg(F.round(F.sum("weight"), 9).alias("_w"))
         current = labels.withColumnRenamed("cluster", "_old")
         rank = F.struct(-F.col("_w"), F.col("cluster") != F.col("_old"), F.col("cluster").alias("c"))
         preferred = votes.join(current, "subreddit").groupBy("subreddit", "_old").agg(F.min(rank).alias("_b"))
