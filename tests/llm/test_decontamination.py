@@ -72,3 +72,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id int, text string")
     assert [(r.n_words, r.contaminated) for r in contamination(docs, none).collect()] == [(2, False)]
     assert contamination(docs.limit(0), none).collect() == []
+
+
+def test_words_are_compared_only_where_a_seed_is_found(spark):
+    docs = spark.createDataFrame([(1, "x a b c y")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "a b c")], "item_id int, text string")
+    plan = contamination(docs, items)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "HashJoin" in line]
+    # With a comparison of words as its condition, the join would copy a document for each of its seeds.
+    assert len(joins) == 1 and "slice(" not in joins[0] and "words#" not in joins[0]

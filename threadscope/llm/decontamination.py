@@ -126,30 +126,33 @@ def contamination(
             F.col("before"),
         )
         after = _equal_words(F.slice("words", at + F.col("seed_words"), F.greatest(F.size("after"), F.lit(0))), F.col("after"))
+        passage = F.struct(
+            (at - before).alias("first"), (at + F.col("seed_words") + after - 1).alias("last")
+        )
+        # An array to explode rather than a filter, which Spark would move into the join: it would
+        # then copy all words of a document for each of its seeds, found or not.
+        found = F.when(F.col("is_marker"), F.array(F.lit(None).cast("struct<first:int,last:int>"))).when(
+            F.slice("words", at, F.coalesce("seed_words", F.lit(0))) == F.col("middle"),
+            F.filter(F.array(passage), lambda p: p["last"] - p["first"] + 1 >= F.col("length")),
+        )
         hits.append(
             docs.select(docs["doc_id"], once(words(docs["text"]), with_seeds).alias("doc"))
             .select("doc_id", F.col("doc.words").alias("words"), F.explode_outer("doc.seeds").alias("place"))
             .join(F.broadcast(table), F.col("place.seed") == F.col("seed"))
-            .where(F.col("is_marker") | (F.slice("words", at, F.coalesce("seed_words", F.lit(0))) == F.col("middle")))
             .select(
                 "doc_id",
                 F.when(F.col("is_marker"), F.size("words")).alias("n_words"),
                 "item_id",
-                "length",
-                "is_marker",
-                F.when(~F.col("is_marker"), at - before).alias("first"),
-                F.when(~F.col("is_marker"), at + F.col("seed_words") + after - 1).alias("last"),
+                F.explode(found).alias("span"),
             )
-            .where("is_marker or last - first + 1 >= length")
         )
-    span = F.when(~F.col("is_marker"), F.struct("first", "last"))
     places = F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))
     return (
         reduce(DataFrame.union, hits)
         .groupBy("doc_id")
         .agg(
             F.max("n_words").cast("long").alias("n_words"),
-            F.collect_set(span).alias("spans"),
+            F.collect_set("span").alias("spans"),
             F.array_sort(F.collect_set("item_id")).alias("item_ids"),
         )
         .withColumn("hit_words", F.array_distinct(places))
