@@ -58,3 +58,13 @@ def test_an_earlier_record_moves_the_start_of_a_state(spark, scratch_dir):
         row = ("a", moment, "i", "s", "ann", "5", "1", "text", None)
         history.merge_delivery(scratch_dir, spark.createDataFrame([row], FULL), nothing)
     assert [(r.valid_from, r.valid_to) for r in history.read_history(spark, scratch_dir).collect()] == [(20, None)]
+
+
+def test_a_history_of_one_delivery_is_read_without_grouping(spark, scratch_dir):
+    nothing = spark.createDataFrame([], PARTIAL)
+    plans = []
+    for moment in (20, 30):
+        row = ("a", moment, "i", "s", "ann", "5", str(moment), "text", None)
+        history.merge_delivery(scratch_dir, spark.createDataFrame([row], FULL), nothing)
+        plans.append(history.read_history(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString())
+    assert "Exchange" not in plans[0] and "Exchange" in plans[1]
