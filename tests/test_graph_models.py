@@ -68,6 +68,27 @@ def test_pagerank_matches_dense_solution(spark, sf_small):
     assert sum(v[0] for v in got.values()) == pytest.approx(1.0, rel=1e-6)
 
 
+@pytest.mark.parametrize("job, step", [("connected_components", "proposed-components")])
+def test_rounds_never_shuffle_edges(spark, monkeypatch, job, step):
+    # As with a graph too large for Spark to broadcast anything of it by itself.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans = []
+
+    def stored(frame, name):
+        if name == step:
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return materialise(frame, name)
+
+    monkeypatch.setattr(graph, "materialise", stored)
+    edges = spark.createDataFrame([(1, 2, 3), (2, 1, 3), (2, 3, 1), (3, 2, 1)], "src long, dst long, weight long")
+    try:
+        assert getattr(graph, job)(edges).count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plans and all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
+
+
 def test_planted_clusters_are_found(spark):
     from threadscope.operators.graph import overlap_communities_clustering
 

@@ -4,10 +4,11 @@ PageRank and label-propagation clusters.
 Nodes are community names and edges the overlap pairs (shared high-scoring authors), with
 the shared-author count as weight. The graph has at most one node per community, but each
 algorithm is still a loop of DataFrame joins and grouped aggregates run by the cluster,
-never collected to the Spark driver. Every few rounds the current state is checkpointed to the
-shared checkpoint folder so lineage stays short and a lost executor costs only the rounds
-since the last checkpoint. The Spark driver only reads one number per round to decide whether
-the loop has converged.
+never collected to the Spark driver. Communities are numbered for it and named again at the end.
+Components store the edges once, those into a node together, and send the state, one
+short row per community, to them: no round shuffles edges. Every few rounds the state is stored in
+the shared checkpoint folder so lineage stays short and a lost executor costs only the rounds
+since then. The Spark driver only reads one number per round to decide whether the loop has converged.
 """
 
 from __future__ import annotations
@@ -15,54 +16,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadscope.operators.overlap import SCORE_THRESHOLD, memberships, overlap_edges, pair_counts
+from threadscope.operators.overlap import SCORE_THRESHOLD, memberships, numbered_pair_counts, pair_counts
 from threadscope.operators.sql_common import TYPED_COMMENTS_CTE
-from threadscope.session import materialise, settled, shared_folder
+from threadscope.session import materialise, settled
 
 
 def overlap_graph(
     typed: DataFrame, score_threshold: int | None = SCORE_THRESHOLD, min_shared: int = 1
-) -> DataFrame:
-    """Directed edge list (src, dst, weight), each undirected edge listed both ways."""
-    return overlap_edges(typed, score_threshold).where(F.col("weight") >= min_shared)
+) -> tuple[DataFrame, DataFrame]:
+    """Directed edge list (src, dst, weight) of community numbers, each undirected edge listed both
+    ways, and the table (subreddit, `_number`) that names them. Numbers rise with the names."""
+    pairs, names = numbered_pair_counts(memberships(typed, score_threshold), "author", "subreddit")
+    # One pass over the pairs, as counting them is most of the work.
+    ends = [F.struct(F.col(x).alias("src"), F.col(y).alias("dst")) for x, y in (("_a", "_b"), ("_b", "_a"))]
+    edges = pairs.where(F.col("n") >= min_shared).select(F.explode(F.array(*ends)).alias("e"), F.col("n").alias("weight"))
+    return edges.select("e.src", "e.dst", "weight"), names
+
+
+def _named(nodes: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
+    """`nodes` with names in place of the numbers in `columns`."""
+    for column in columns:
+        named = names.select(F.col("_number").alias(column), F.col("subreddit").alias("_name"))
+        nodes = nodes.join(named, column).drop(column).withColumnRenamed("_name", column)
+    return nodes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(subreddit, component): each node labelled with the smallest name reachable.
+    """(subreddit, component): each node labelled with the smallest name or number reachable.
 
     Min-label propagation with pointer jumping: a node takes the smallest label among
     itself, its neighbours and its label's label, which roughly halves long chains every
     round.
     """
-    shared_folder(edges.sparkSession)
-    edges = edges.select("src", "dst").checkpoint(eager=True)
-    labels = (
-        edges.select(F.col("src").alias("subreddit"))
-        .distinct()
-        .withColumn("component", F.col("subreddit"))
-        .checkpoint(eager=True)
-    )
+    edges = materialise(edges.select("src", "dst").repartition("dst"), "component-edges")
+    nodes = edges.select(F.col("dst").alias("subreddit")).distinct()
+    labels = materialise(nodes.withColumn("component", F.col("subreddit")), "components")
     while True:
         from_neighbours = edges.join(
-            labels.withColumnRenamed("subreddit", "src"), "src"
+            F.broadcast(labels.withColumnRenamed("subreddit", "src")), "src"
         ).select(F.col("dst").alias("subreddit"), "component")
-        proposed = labels.unionByName(from_neighbours).groupBy("subreddit").agg(
-            F.min("component").alias("component")
+        proposed = materialise(
+            labels.withColumn("_old", F.col("component"))
+            .unionByName(from_neighbours, allowMissingColumns=True)
+            .groupBy("subreddit")
+            .agg(F.min("component").alias("component"), F.max("_old").alias("_old")),
+            "proposed-components",
         )
         parents = proposed.select(
             F.col("subreddit").alias("component"), F.col("component").alias("_grand")
         )
-        jumped = proposed.join(parents, "component", "left").select(
-            "subreddit", F.least("component", F.coalesce("_grand", "component")).alias("component")
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("component", "_old"), "subreddit")
-            .where(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
+        jumped = materialise(
+            proposed.join(parents, "component", "left").select(
+                "subreddit", F.least("component", F.coalesce("_grand", "component")).alias("component"), "_old"
+            ),
+            "components",
         )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.drop("_old")
+        if jumped.where(F.col("component") != F.col("_old")).isEmpty():
             return labels
 
 
@@ -70,9 +80,11 @@ def overlap_components(
     typed: DataFrame, score_threshold: int = SCORE_THRESHOLD, min_shared: int = 1
 ) -> DataFrame:
     """Connected components of the overlap graph with their sizes."""
-    labels = connected_components(overlap_graph(typed, score_threshold, min_shared))
+    edges, names = overlap_graph(typed, score_threshold, min_shared)
+    labels = connected_components(edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component").select("subreddit", "component", "component_size")
+    sized = _named(labels.join(sizes, "component"), names, "subreddit", "component")
+    return sized.select("subreddit", "component", "component_size")
 
 
 def weighted_pagerank(
@@ -132,7 +144,8 @@ def overlap_pagerank(
     typed: DataFrame, score_threshold: int = SCORE_THRESHOLD, damping: float = 0.85
 ) -> DataFrame:
     """Centrality of each community in the weighted shared-author graph."""
-    return weighted_pagerank(overlap_graph(typed, score_threshold), damping)
+    edges, names = overlap_graph(typed, score_threshold)
+    return _named(weighted_pagerank(edges, damping), names, "subreddit").select("subreddit", "rank", "degree")
 
 
 def label_propagation(
