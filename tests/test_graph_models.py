@@ -68,7 +68,7 @@ def test_pagerank_matches_dense_solution(spark, sf_small):
     assert sum(v[0] for v in got.values()) == pytest.approx(1.0, rel=1e-6)
 
 
-@pytest.mark.parametrize("job, step", [("connected_components", "proposed-components")])
+@pytest.mark.parametrize("job, step", [("connected_components", "proposed-components"), ("weighted_pagerank", "ranks")])
 def test_rounds_never_shuffle_edges(spark, monkeypatch, job, step):
     # As with a graph too large for Spark to broadcast anything of it by itself.
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

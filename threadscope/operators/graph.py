@@ -5,7 +5,7 @@ Nodes are community names and edges the overlap pairs (shared high-scoring autho
 the shared-author count as weight. The graph has at most one node per community, but each
 algorithm is still a loop of DataFrame joins and grouped aggregates run by the cluster,
 never collected to the Spark driver. Communities are numbered for it and named again at the end.
-Components store the edges once, those into a node together, and send the state, one
+Components and PageRank store the edges once, those into a node together, and send the state, one
 short row per community, to them: no round shuffles edges. Every few rounds the state is stored in
 the shared checkpoint folder so lineage stays short and a lost executor costs only the rounds
 since then. The Spark driver only reads one number per round to decide whether the loop has converged.
@@ -97,28 +97,31 @@ def weighted_pagerank(
     """(subreddit, rank, degree) by power iteration on the weighted random walk.
 
     The graph is undirected and every node has an edge, so every node receives flow each
-    round and no rank mass dangles. Every `check_every` rounds the ranks are checkpointed
+    round and no rank mass dangles. Every `check_every` rounds the ranks are stored
     and the loop stops once no rank moved by more than `tolerance` of its value over the
     last round (an error is raised if `max_rounds` do not suffice); the remaining error is then below about 6 * `tolerance` relative.
     """
-    edges = settled(edges)
-    out_weight = edges.groupBy("src").agg(
-        F.sum("weight").alias("_w_out"), F.count(F.lit(1)).alias("degree")
+    edges = materialise(edges.select("src", "dst", "weight").repartition("dst"), "walk-edges")
+    # Every edge is listed both ways, so what enters a node is what leaves it.
+    nodes = materialise(
+        edges.groupBy(F.col("dst").alias("subreddit")).agg(
+            F.sum("weight").alias("_w_out"), F.count(F.lit(1)).alias("degree")
+        ),
+        "walk-nodes",
     )
-    walk = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_w_out")).alias("p"))
-        .checkpoint(eager=True)
-    )
-    nodes = out_weight.select(F.col("src").alias("subreddit"), "degree").checkpoint(eager=True)
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("subreddit", F.lit(None).cast("double").alias("rank"), "degree")
     teleport = (1.0 - damping) / n_nodes
+    out_weight = nodes.select(F.col("subreddit").alias("src"), "_w_out")
+    walk = materialise(
+        edges.join(F.broadcast(out_weight), "src").select("src", "dst", (F.col("weight") / F.col("_w_out")).alias("p")),
+        "walk",
+    )
 
     def step(ranks: DataFrame) -> DataFrame:
         return (
-            walk.join(ranks.withColumnRenamed("subreddit", "src"), "src")
+            walk.join(F.broadcast(ranks.withColumnRenamed("subreddit", "src")), "src")
             .groupBy(F.col("dst").alias("subreddit"))
             .agg((F.lit(teleport) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank"))
         )
@@ -128,8 +131,8 @@ def weighted_pagerank(
         if i % check_every:
             ranks = step(ranks)
             continue
-        previous = ranks.checkpoint(eager=True)
-        ranks = step(previous).checkpoint(eager=True)
+        previous = materialise(ranks, "ranks")
+        ranks = materialise(step(previous), "ranks")
         delta = (
             ranks.join(previous.withColumnRenamed("rank", "_old"), "subreddit")
             .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")))
