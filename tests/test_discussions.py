@@ -87,3 +87,11 @@ def test_repeats_never_change_restated_values(spark, sf_tiny, scratch_dir):
     assert once == values(scratch_dir, f"{scratch_dir}/twice")
     lines = {r.value for r in spark.read.text(f"{scratch_dir}/once/total_by_hour").collect()}
     assert lines == {f"({key[1]},{n})" for key, n in once.items() if key[0] == "total_by_hour"}
+
+
+def test_reports_are_restated_without_the_texts(spark, sf_tiny, scratch_dir, monkeypatch):
+    states = []
+    monkeypatch.setattr(restated, "restated_reports", lambda comments, state, outputs: states.append(state))
+    jobs.restated_reports(spark, sf_tiny, scratch_dir)
+    assert states[0].columns == ["subreddit_id", "subreddit", "author", "created_utc", "score"]
+    assert states[0].count() == spark.read.parquet(f"{sf_tiny}/comments.parquet").select("id").distinct().count()

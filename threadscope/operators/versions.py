@@ -4,6 +4,8 @@ current-state table, and a date-partitioned comments table that reloads idempote
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,8 +144,8 @@ def merge_rescans(spark: SparkSession, path: str, rescans: DataFrame) -> None:
     table.write(changed, batch_id)
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame:
-    return state_table(spark, path).rows().select(*STATE_COLUMNS)
+def read_state(spark: SparkSession, path: str, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
+    return state_table(spark, path).rows(columns=list(columns)).select(*columns)
 
 
 PARTITIONED_COLUMNS = (

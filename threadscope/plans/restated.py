@@ -22,33 +22,35 @@ from threadscope.session import materialise
 from threadscope.sources.tables import validated_comments
 from threadscope.sources.text_reports import write_lines
 
+#: What the reports need to know of a comment.
+REPORTED = ("subreddit_id", "subreddit", "author", "created_utc", "score")
 _KEYS = ("report", "bucket", "subreddit_id", "subreddit", "subreddit_b")
 
 
-def _rows(frame: DataFrame, report: str, value: str, **keys: str) -> DataFrame:
+def _keyed(frame: DataFrame, report: str, *values: str, **keys: str) -> DataFrame:
     """A report's rows with every key column; those it lacks are -1 or empty."""
     none: dict[str, Column] = {name: F.lit("") for name in _KEYS[2:]} | {"bucket": F.lit(-1)}
     held = none | {name: F.col(column) for name, column in keys.items()}
-    return frame.select(
-        F.lit(report).alias("report"), *(held[name].alias(name) for name in _KEYS[1:]), F.col(value).alias("value")
-    )
+    return frame.select(F.lit(report).alias("report"), *(held[name].alias(name) for name in _KEYS[1:]), *values)
 
 
-def report_values(cube: DataFrame, pairs: DataFrame, day_threshold: int, hour_threshold: int) -> DataFrame:
-    """All rows of the seven reports in one frame: report, bucket (day or hour), subreddit_id,
+def cell_reports(cube: DataFrame, day_threshold: int, hour_threshold: int) -> DataFrame:
+    """All rows of the six reports on activity in one frame: report, bucket (day or hour), subreddit_id,
     subreddit, subreddit_b and value. Communities keep their ids, as equal names may have several."""
     community = {"subreddit_id": "subreddit_id", "subreddit": "subreddit"}
-    count = F.sum("n_comments").alias("n_comments")
-    days = cube.groupBy(*K, "day").agg(count).where(F.col("n_comments") > day_threshold)
-    hours = cube.groupBy(*K, "hour").agg(count).where(F.col("n_comments") > hour_threshold)
+    count = F.sum("n_comments").alias("value")
+    days = cube.groupBy(*K, "day").agg(count).where(F.col("value") > day_threshold)
+    hours = cube.groupBy(*K, "hour").agg(count).where(F.col("value") > hour_threshold)
+    value = lambda frame, column: frame.withColumnRenamed(column, "value")
     parts = [
-        _rows(cube.groupBy(*K).agg(count), "comments_by_subreddit", "n_comments", **community),
-        _rows(days, "busy_subreddit_days", "n_comments", bucket="day", **community),
-        _rows(hours, "busy_subreddit_hours", "n_comments", bucket="hour", **community),
-        _rows(activity.karma_by_hour(cube), "karma_by_hour", "karma", bucket="hour"),
-        _rows(activity.busy_total_by_day(cube, day_threshold), "busy_total_by_day", "n_comments", bucket="day"),
-        _rows(activity.total_by_hour(cube), "total_by_hour", "n_comments", bucket="hour"),
-        _rows(pairs, "subreddit_overlap", "n", subreddit="subreddit_a", subreddit_b="subreddit_b"),
+        _keyed(cube.groupBy(*K).agg(count), "comments_by_subreddit", "value", **community),
+        _keyed(days, "busy_subreddit_days", "value", bucket="day", **community),
+        _keyed(hours, "busy_subreddit_hours", "value", bucket="hour", **community),
+        _keyed(value(activity.karma_by_hour(cube), "karma"), "karma_by_hour", "value", bucket="hour"),
+        _keyed(
+            value(activity.busy_total_by_day(cube, day_threshold), "n_comments"), "busy_total_by_day", "value", bucket="day"
+        ),
+        _keyed(value(activity.total_by_hour(cube), "n_comments"), "total_by_hour", "value", bucket="hour"),
     ]
     every = parts[0]
     for part in parts[1:]:
@@ -69,20 +71,32 @@ def restated_reports(
     records of `comments` and `restated`, null where a version lacks the row.
 
     Only new folders are written, so reports published earlier stay as they are."""
-    versions = []
-    for name, rows in (("published", comments), ("restated", state)):
+    cubes, members = {}, []
+    for version, rows in (("published", comments), ("restated", state)):
         typed = validated_comments(rows)
-        cube = materialise(activity.day_hour_cube(typed), f"{name}-cube")
-        members = overlap.memberships(typed, score_threshold)
-        pairs = materialise(overlap.pair_counts(members, "author", "subreddit"), f"{name}-pairs")
-        versions.append(
-            report_values(cube, pairs, day_threshold, hour_threshold).withColumn("version", F.lit(name))
-        )
-    # What the loop left last are the restated cube and pairs.
-    for report, lines in report_lines(cube, pairs, day_threshold, hour_threshold).items():
+        cubes[version] = materialise(activity.day_hour_cube(typed), f"{version}-cube")
+        members.append(overlap.memberships(typed, score_threshold).withColumn("version", F.lit(version)))
+    # Both versions share one numbering of communities, so that their pairs can be matched by number.
+    pairs, names = overlap.numbered_pair_counts(
+        members[0].unionByName(members[1]), "author", "subreddit", by="version"
+    )
+    pairs = materialise(pairs, "pairs-of-both-versions")
+    restated_pairs = overlap.named_pairs(pairs.where("version = 'restated'"), names, "subreddit")
+    for report, lines in report_lines(cubes["restated"], restated_pairs, day_threshold, hour_threshold).items():
         write_lines(lines, outputs[report])
-    value = lambda name: F.max(F.when(F.col("version") == name, F.col("value"))).alias(name)
-    return versions[0].unionByName(versions[1]).groupBy(*_KEYS).agg(value("published"), value("restated"))
+
+    def both(frame: DataFrame, value: str, *keys: str) -> DataFrame:
+        of = lambda version: F.max(F.when(F.col("version") == version, F.col(value))).alias(version)
+        return frame.groupBy(*keys).agg(of("published"), of("restated"))
+
+    cells = [
+        cell_reports(cube, day_threshold, hour_threshold).withColumn("version", F.lit(version))
+        for version, cube in cubes.items()
+    ]
+    shared = overlap.named_pairs(both(pairs, "n", "_a", "_b"), names, "subreddit")
+    return both(cells[0].unionByName(cells[1]), "value", *_KEYS).unionByName(
+        _keyed(shared, "subreddit_overlap", "published", "restated", subreddit="subreddit_a", subreddit_b="subreddit_b")
+    )
 
 
 def _reports_sql(source: str) -> str:
